@@ -4,8 +4,8 @@ Accepted form: optional blanks; day (1-2 digits); a separator (-, /, . or a blan
 (1-2 digits); a separator; year (1-4 digits, as written); then optionally blanks, an hour
 (1-2 digits), optionally ':' or '.' and a minute (1-2 digits), optionally a non-digit and
 anything after it (so seconds are dropped); optional trailing blanks. A missing hour or
-minute is 0. Day and month must form a real date and the time must be in range, otherwise
-the result is null. ``try_make_timestamp_ntz`` does the range checks, leap days included.
+minute is 0. Day and month must form a real date, the year must be at least 1 and the time
+must be in range, otherwise the result is null. ``try_make_timestamp_ntz`` does the range checks, leap days included.
 """
 
 from __future__ import annotations
@@ -29,12 +29,11 @@ def _part(text: Column, group: int) -> Column:
 def try_parse_timestamp(text: Column | str) -> Column:
     """The timestamp a reading-time text denotes, or null when it denotes none."""
     text = F.col(text) if isinstance(text, str) else text
+    year = _part(text, 3)
     hour = F.coalesce(_part(text, 4), F.lit(0))
     minute = F.coalesce(_part(text, 5), F.lit(0))
-    parsed = F.try_make_timestamp_ntz(
-        _part(text, 3), _part(text, 2), _part(text, 1), hour, minute, F.lit(0)
-    )
-    return F.when(text.rlike(NOTED_DATE_PATTERN), parsed)
+    parsed = F.try_make_timestamp_ntz(year, _part(text, 2), _part(text, 1), hour, minute, F.lit(0))
+    return F.when(text.rlike(NOTED_DATE_PATTERN) & (year >= 1), parsed)
 
 
 def parse_timestamp_strict(text: Column | str) -> Column:
