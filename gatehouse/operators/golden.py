@@ -19,6 +19,8 @@ from gatehouse.operators.validate import PROCESSING, REPROCESSED
 
 GOLDEN_COLUMNS = ("id", "room_id", "noted_date", "temp", "out_or_in", "load_timestamp")
 VALUE_COLUMNS = ("room_id", "noted_date", "temp", "out_or_in")
+# Among several updates of one key the winner is the greatest by these, compared in order.
+WINNER_ORDER = ("noted_date", "temp", "room_id", "out_or_in")
 
 
 def to_typed(rows: DataFrame, as_of: dt.datetime | str, contract: DatasetContract = READINGS) -> DataFrame:
@@ -56,8 +58,8 @@ def update_rows(classified: DataFrame, as_of: dt.datetime | str, contract: Datas
     """One typed row per known key seen again: the greatest (noted_date, temp, room_id,
     out_or_in). The latest load wins even when its reading is older than golden's."""
     typed = to_typed(classified.where(F.col("load_status") == REPROCESSED), as_of, contract)
-    best = F.max(F.struct(*[F.col(c) for c in VALUE_COLUMNS + ("load_timestamp",)])).alias("w")
-    return typed.groupBy(contract.key).agg(best).select(contract.key, "w.*")
+    best = F.max(F.struct(*[F.col(c) for c in WINNER_ORDER + ("load_timestamp",)])).alias("w")
+    return typed.groupBy(contract.key).agg(best).select(contract.key, *[f"w.{c}" for c in GOLDEN_COLUMNS[1:]])
 
 
 def upsert(golden: DataFrame, inserts: DataFrame, updates: DataFrame, contract: DatasetContract = READINGS) -> DataFrame:

@@ -24,12 +24,12 @@ parsed AS (
 typed AS (
     SELECT *,
            CASE WHEN regexp_matches(noted_date, '{NOTED_DATE_PATTERN}')
-                 AND CAST(p.y AS BIGINT) >= 1
-                 AND COALESCE(CAST(NULLIF(p.h, '') AS BIGINT), 0) < 24
-                 AND COALESCE(CAST(NULLIF(p.mi, '') AS BIGINT), 0) < 60
-                THEN TRY(make_timestamp(CAST(p.y AS BIGINT), CAST(p.mo AS BIGINT), CAST(p.d AS BIGINT),
-                                        COALESCE(CAST(NULLIF(p.h, '') AS BIGINT), 0),
-                                        COALESCE(CAST(NULLIF(p.mi, '') AS BIGINT), 0), 0)) END AS noted_ts
+                 AND TRY_CAST(p.y AS BIGINT) >= 1
+                 AND COALESCE(TRY_CAST(NULLIF(p.h, '') AS BIGINT), 0) < 24
+                 AND COALESCE(TRY_CAST(NULLIF(p.mi, '') AS BIGINT), 0) < 60
+                THEN TRY(make_timestamp(TRY_CAST(p.y AS BIGINT), TRY_CAST(p.mo AS BIGINT), TRY_CAST(p.d AS BIGINT),
+                                        COALESCE(TRY_CAST(NULLIF(p.h, '') AS BIGINT), 0),
+                                        COALESCE(TRY_CAST(NULLIF(p.mi, '') AS BIGINT), 0), 0)) END AS noted_ts
     FROM parsed
 ),
 validated AS (
