@@ -110,19 +110,26 @@ class RunStore:
         return self.base_golden
 
     def history(self, before: int | None = None) -> DataFrame:
-        """All committed history. Only the latest committed run, if not closed, is open."""
+        """All committed history. A run's rows stay open until that run is closed."""
         states = self.run_states()
         runs = self.committed_runs(before)
-        latest = runs[-1] if runs else BASE_RUN
-        base_open = not runs and states.get(BASE_RUN) != CLOSED
+        base_open = states.get(BASE_RUN) != CLOSED
         base = self.base_history.withColumn("current_run", F.col("current_run") & F.lit(base_open))
         part = self._committed_part("history", runs)
         if part is None:
             return base
-        latest_open = states.get(latest) != CLOSED
-        stored = part.withColumn("current_run", (F.col("run_id") == latest) & F.lit(latest_open))
+        closed = [r for r in runs if states.get(r) == CLOSED]
+        is_open = ~F.col("run_id").isin(closed) if closed else F.lit(True)
+        stored = part.withColumn("current_run", is_open)
         return base.unionByName(stored.select(*HISTORY_COLUMNS))
 
+    def close_open_runs(self, before: int | None = None) -> None:
+        """Mark every run (the base tables included) that is not yet closed as closed."""
+        states = self.run_states()
+        for run in [BASE_RUN] + self.committed_runs(before):
+            if states.get(run) != CLOSED:
+                self.mark(run, CLOSED)
+
     def run_history(self, run_id: int) -> DataFrame:
         """The rows run ``run_id`` wrote, committed or not, with their classified status."""
         return as_ntz(self.spark.read.parquet(self.path("history", run_id)))

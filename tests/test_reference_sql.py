@@ -11,6 +11,7 @@ from conftest import assert_same_rows, duck, table_dir
 
 from gatehouse import jobs
 from gatehouse.operators import audit_sql, classify_sql, golden_sql, validate_sql
+from gatehouse.plans import load_run_sql
 
 CASES = {
     # history and log audits
@@ -59,6 +60,9 @@ CASES = {
     "stale_overwrites": (jobs.stale_overwrites, golden_sql.STALE_OVERWRITES_SQL),
     "update_conflicts": (jobs.update_conflicts, golden_sql.UPDATE_CONFLICTS_SQL),
     "run_reconciliation": (jobs.run_reconciliation, golden_sql.RUN_RECONCILIATION_SQL),
+    # stored history
+    "append_history": (jobs.append_history, load_run_sql.APPEND_HISTORY_SQL),
+    "close_run": (jobs.close_run, load_run_sql.CLOSE_RUN_SQL),
 }
 
 FOLDERS = ("odd", "sf0.01")
