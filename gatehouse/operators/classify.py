@@ -2,23 +2,23 @@
 
 Precedence is Error, Reprocessed (key already in golden), Duplicate (key repeats within the
 batch, invalid copies included), Processing (new). Key facts come from one aggregation over
-the batch's ids and golden's ids, so a hot key is combined map-side before the shuffle. Only
-rows that passed the rules are joined to those facts: failed rows, many with null keys, never
-enter a join, so nulls cannot pile up in one partition.
+the batch's ids and golden's ids, so a hot key is combined map-side before the shuffle. Every
+staged row is joined to those facts once and then checked by the rules in one projection, so
+each row is parsed once. A row without a key joins under a stand-in key unique to it, so such
+rows spread over all partitions instead of meeting in one; they fail the key rule, so what
+the stand-in matches is never used.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.contract import READINGS, DatasetContract
 from gatehouse.operators.validate import (
-    BATCH_COLUMNS,
     DUPLICATE,
-    ERROR,
     PROCESSED,
     PROCESSING,
     REPROCESSED,
@@ -56,27 +56,33 @@ def key_facts(staged: DataFrame, golden: DataFrame, contract: DatasetContract =
     )
 
 
-def classify_batch(
-    batch: DataFrame, facts: DataFrame, contract: DatasetContract = READINGS
-) -> DataFrame:
-    """Relabel a validated batch with key facts; Error rows keep their status and message."""
-    key = contract.key
-    extra = [c for c in batch.columns if c not in BATCH_COLUMNS]
-    passed = batch.where(F.col("load_status") == PROCESSING).join(facts, key, "left")
+_JOIN_KEY = "__join_key"
+FACT_COLUMNS = ("staged_rows", "in_golden")
+
+
+def _join_key(key: str) -> Column:
+    stand_in = F.concat(F.lit("\u0000"), F.monotonically_increasing_id().cast("string"))
+    return F.coalesce(F.col(key), stand_in)
+
+
+def with_key_facts(staged: DataFrame, golden: DataFrame, contract: DatasetContract = READINGS) -> DataFrame:
+    """Staged rows with their key's facts (``staged_rows``, ``in_golden``) joined on."""
+    facts = key_facts(staged, golden, contract).withColumnRenamed(contract.key, _JOIN_KEY)
+    keyed = staged.withColumn(_JOIN_KEY, _join_key(contract.key))
+    return keyed.join(facts, _JOIN_KEY, "left").drop(_JOIN_KEY)
+
+
+def relabel(batch: DataFrame, contract: DatasetContract = READINGS) -> DataFrame:
+    """Turn validated rows with key facts into classified rows; Error rows stay as they are."""
     status = (
-        F.when(F.col("in_golden"), F.lit(REPROCESSED))
+        F.when(F.col("load_status") != PROCESSING, F.col("load_status"))
+        .when(F.col("in_golden"), F.lit(REPROCESSED))
         .when(F.col("staged_rows") > 1, F.lit(DUPLICATE))
         .otherwise(F.lit(PROCESSING))
     )
-    relabelled = passed.withColumn("load_status", status).withColumn(
-        "validation_message",
-        F.when(F.col("load_status") == DUPLICATE, F.lit(contract.duplicate_message)).otherwise(
-            F.col("validation_message")
-        ),
-    )
-    cols = list(BATCH_COLUMNS) + extra
-    failed = batch.where(F.col("load_status") == ERROR)
-    return relabelled.select(*cols).unionByName(failed.select(*cols))
+    message = F.when(status == DUPLICATE, F.lit(contract.duplicate_message)).otherwise(F.col("validation_message"))
+    cols = [c for c in batch.columns if c not in FACT_COLUMNS]
+    return batch.withColumns({"load_status": status, "validation_message": message}).select(*cols)
 
 
 def classify(
@@ -87,16 +93,16 @@ def classify(
     keep_parsed: bool = False,
 ) -> DataFrame:
     """Validate then classify the staged batch against golden as it was before the run."""
-    batch = validate(staged, as_of, contract, keep_parsed=keep_parsed)
-    return classify_batch(batch, key_facts(staged, golden, contract), contract)
+    joined = with_key_facts(staged, golden, contract)
+    batch = validate(joined, as_of, contract, keep_parsed=keep_parsed, carry=FACT_COLUMNS)
+    return relabel(batch, contract)
 
 
 def mark_reprocessed(
     staged: DataFrame, golden: DataFrame, as_of: dt.datetime | str, contract: DatasetContract = READINGS
 ) -> DataFrame:
-    """Valid staged rows whose key golden already holds (semi join on the exact key)."""
-    batch = validate(staged, as_of, contract).where(F.col("load_status") == PROCESSING)
-    return batch.join(golden.select(contract.key), contract.key, "left_semi")
+    """Valid staged rows whose key golden already holds: they become updates."""
+    return classify(staged, golden, as_of, contract).where(F.col("load_status") == REPROCESSED)
 
 
 def mark_duplicates(

@@ -77,11 +77,13 @@ def validate(
     as_of: dt.datetime | str,
     contract: DatasetContract = READINGS,
     keep_parsed: bool = False,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Check every staged row; restamp load_timestamp with the run clock.
 
     With ``keep_parsed`` the parsed timestamp and decimal stay as ``__parsed_ts`` and
-    ``__parsed_dec`` so that later typing does not parse again.
+    ``__parsed_dec`` so that later typing does not parse again. Columns named in ``carry``
+    are passed through after the batch columns.
     """
     clock = batch_clock(as_of)
     parsed = with_parsed(staged, contract)
@@ -92,7 +94,7 @@ def validate(
             F.col("validation_message") == contract.valid_message, F.lit(PROCESSING)
         ).otherwise(F.lit(ERROR)),
     })
-    cols = list(BATCH_COLUMNS) + ([_TS, _DEC] if keep_parsed else [])
+    cols = list(BATCH_COLUMNS) + ([_TS, _DEC] if keep_parsed else []) + list(carry)
     return out.select(*cols)
 
 

@@ -69,6 +69,10 @@ class RunStore:
         except AnalysisException:
             return None
 
+    def read_run(self, table: str, run_id: int) -> DataFrame:
+        """What run ``run_id`` wrote to ``table``, committed or not (partition-pruned read)."""
+        return as_ntz(self.spark.read.parquet(self.path(table))).where(F.col("run_id") == run_id)
+
     def write_run(self, df: DataFrame, table: str, run_id: int) -> None:
         """Replace run ``run_id``'s folder of ``table`` (also when ``df`` has no rows)."""
         df.write.mode("overwrite").parquet(self.path(table, run_id))
@@ -100,6 +104,10 @@ class RunStore:
         df = self._read(table)
         return None if df is None else df.where(F.col("run_id").isin(runs))
 
+    def committed(self, table: str, before: int | None = None) -> DataFrame | None:
+        """Rows of ``table`` written by committed runs (older than ``before`` when given)."""
+        return self._committed_part(table, self.committed_runs(before))
+
     def golden(self, before: int | None = None) -> DataFrame:
         """The newest committed snapshot (older than run ``before`` when given), else the base."""
         for run in reversed(self.committed_runs(before)):

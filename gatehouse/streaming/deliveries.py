@@ -63,7 +63,7 @@ class GateBatch:
             verdicts = ib.judge_new_files(batch, store.consumed(before=run_id), contract)
             manifest = ib.route(batch, verdicts).join(verdicts.select("file_id", "reason"), "file_id", "left")
             store.write_run(manifest, "manifest", run_id)
-            verdicts = store._read("manifest").where(F.col("run_id") == run_id)
+            verdicts = store.read_run("manifest", run_id)
             store.write_run(
                 verdicts.where(F.col("disposition") == ib.REJECTED_FOLDER)
                 .join(batch.select("file_id", "delivered_at"), "file_id")
@@ -134,12 +134,10 @@ def manifest(store: RunStore) -> DataFrame:
 
 def message_counts(store: RunStore) -> DataFrame:
     """Running counts of validation messages: the committed batches' counts, summed."""
-    runs = store.committed_runs()
-    counts = store._read("message_counts")
-    if counts is None or not runs:
+    counts = store.committed("message_counts")
+    if counts is None:
         return store.spark.createDataFrame([], "validation_message STRING, rows BIGINT")
     return (
-        counts.where(F.col("run_id").isin(runs))
-        .groupBy("validation_message")
+        counts.groupBy("validation_message")
         .agg(F.sum("rows").cast("bigint").alias("rows"))
     )
