@@ -74,3 +74,10 @@ FROM checked
 WHERE id IS NOT NULL
 GROUP BY id
 HAVING COUNT(*) > 1"""
+
+BATCH_OUTCOME_SQL = f"""WITH {CLASSIFIED}
+SELECT CASE WHEN load_status IN ('Processing', 'Reprocessed') THEN 'Processed' ELSE load_status END AS load_status,
+       validation_message,
+       COUNT(*) AS rows
+FROM classified
+GROUP BY 1, 2"""

@@ -50,6 +50,7 @@ CASES = {
         jobs.batch_classification_counts, classify_sql.BATCH_CLASSIFICATION_COUNTS_SQL),
     "file_quality_scorecard": (jobs.file_quality_scorecard, classify_sql.FILE_QUALITY_SCORECARD_SQL),
     "duplicate_key_report": (jobs.duplicate_key_report, classify_sql.DUPLICATE_KEY_REPORT_SQL),
+    "batch_outcome": (jobs.batch_outcome, classify_sql.BATCH_OUTCOME_SQL),
     # promotion into golden
     "to_typed_golden": (jobs.to_typed_golden, golden_sql.TO_TYPED_GOLDEN_SQL),
     "insert_new_golden": (jobs.insert_new_golden, golden_sql.INSERT_NEW_GOLDEN_SQL),
