@@ -57,6 +57,7 @@ class RunStore:
         self.base_history = history.select(*HISTORY_COLUMNS)
         self.base_rejections = rejection_log.select("file_name", "reason", "log_timestamp")
         self.archive_listing = archive_listing
+        self._states: dict[int, str] | None = None
 
     # -- paths and raw reads -------------------------------------------------------------
     def path(self, table: str, run_id: int | None = None) -> str:
@@ -81,17 +82,23 @@ class RunStore:
     def mark(self, run_id: int, state: str) -> None:
         marker = self.spark.range(1).select(F.lit(state).alias("marked"))
         marker.write.mode("overwrite").parquet(f"{self.path('runs', run_id)}/state={state}")
+        if self._states is not None and self._states.get(run_id) != CLOSED:
+            self._states[run_id] = state
 
     def run_states(self) -> dict[int, str]:
-        """Run id to its furthest state; one small row per marker."""
-        runs = self._read("runs")
-        if runs is None:
-            return {}
-        states: dict[int, str] = {}
-        for row in runs.select("run_id", "state").distinct().collect():
-            if states.get(row.run_id) != CLOSED:
-                states[row.run_id] = row.state
-        return states
+        """Run id to its furthest state; one small row per marker.
+
+        The markers are read once per store object and then kept up to date by ``mark``, so
+        a run does not list the marker folder at every step; a store has one writer.
+        """
+        if self._states is None:
+            runs = self._read("runs")
+            states: dict[int, str] = {}
+            for row in [] if runs is None else runs.select("run_id", "state").distinct().collect():
+                if states.get(row.run_id) != CLOSED:
+                    states[row.run_id] = row.state
+            self._states = states
+        return dict(self._states)
 
     def committed_runs(self, before: int | None = None) -> list[int]:
         ids = sorted(r for r in self.run_states() if r != BASE_RUN)
