@@ -183,8 +183,9 @@ def duplicate_key_report(batch: DataFrame, golden: DataFrame, contract: DatasetC
         )
         .where(F.col("copies") > 1)
     )
-    known = golden.select(key, F.lit(True).alias("in_golden"))
-    return repeated.join(known, key, "left").select(
+    # Only golden keys among the repeated ones are looked up, so golden is not shuffled whole.
+    known = golden.select(key).join(repeated.select(key), key, "left_semi").distinct()
+    return repeated.join(known.withColumn("in_golden", F.lit(True)), key, "left").select(
         key, "copies", "versions", "invalid_copies", F.coalesce("in_golden", F.lit(False)).alias("in_golden")
     )
 

@@ -2,7 +2,8 @@
 
 Precedence is Error, Reprocessed (key already in golden), Duplicate (key repeats within the
 batch, invalid copies included), Processing (new). Key facts come from one aggregation over
-the batch's ids and golden's ids, so a hot key is combined map-side before the shuffle. Every
+the batch's ids, so a hot key is combined map-side before the shuffle, and a semi join of
+golden's ids against those keys, so golden is not shuffled when the batch is small. Every
 staged row is joined to those facts once and then checked by the rules in one projection, so
 each row is parsed once. A row without a key joins under a stand-in key unique to it, so such
 rows spread over all partitions instead of meeting in one; they fail the key rule, so what
@@ -40,19 +41,16 @@ def duplicate_keys(staged: DataFrame, contract: DatasetContract = READINGS) -> D
 def key_facts(staged: DataFrame, golden: DataFrame, contract: DatasetContract = READINGS) -> DataFrame:
     """Per batch key: how many staged rows carry it and whether golden holds it.
 
-    Staged and golden keys are unioned and aggregated once, so the batch costs one shuffle of
-    keys (partial counts first) instead of a group-by and a separate join to golden.
+    The batch's keys are counted first (partial counts map-side, so a hot key costs one row
+    per task). Golden is then only semi-joined against those keys: when the batch's keys are
+    small, adaptive execution broadcasts them by their measured size and golden's id column
+    is scanned without being shuffled; otherwise both sides are shuffled on the key.
     """
     key = contract.key
-    staged_keys = staged.where(F.col(key).isNotNull()).select(
-        key, F.lit(1).alias("staged_rows"), F.lit(False).alias("in_golden")
-    )
-    golden_keys = golden.select(key, F.lit(0).alias("staged_rows"), F.lit(True).alias("in_golden"))
-    return (
-        staged_keys.unionByName(golden_keys)
-        .groupBy(key)
-        .agg(F.sum("staged_rows").alias("staged_rows"), F.bool_or("in_golden").alias("in_golden"))
-        .where(F.col("staged_rows") > 0)
+    counts = staged.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("staged_rows"))
+    known = golden.select(key).join(counts.select(key), key, "left_semi").distinct()
+    return counts.join(known.withColumn("in_golden", F.lit(True)), key, "left").select(
+        key, "staged_rows", F.coalesce(F.col("in_golden"), F.lit(False)).alias("in_golden")
     )
 
 

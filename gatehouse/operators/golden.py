@@ -84,17 +84,18 @@ def constraint_violations(
     per_row = new_rows.select(key, F.explode(F.array(*checks)).alias("violation")).where(
         F.col("violation").isNotNull()
     )
-    # A new key may occur once: not twice among the new rows, and not among the kept golden rows.
-    kept_keys = golden.select(key).join(updates.select(key), key, "left_anti")
-    counted = (
+    # A new key may occur once: not twice among the new rows, and not among the kept golden
+    # rows. Updated keys leave the kept rows, so only an inserted key can meet a kept row, and
+    # golden is semi-joined against the inserted keys instead of being grouped whole.
+    repeated = (
         new_rows.where(F.col(key).isNotNull())
-        .select(key, F.lit(1).alias("n_new"), F.lit(0).alias("n_kept"))
-        .unionByName(kept_keys.select(key, F.lit(0).alias("n_new"), F.lit(1).alias("n_kept")))
         .groupBy(key)
-        .agg(F.sum("n_new").alias("n_new"), F.sum("n_kept").alias("n_kept"))
-        .where((F.col("n_new") > 0) & (F.col("n_new") + F.col("n_kept") > 1))
-        .select(key, F.lit("duplicate id").alias("violation"))
+        .agg(F.count("*").alias("n_new"))
+        .where(F.col("n_new") > 1)
+        .select(key)
     )
+    held = golden.select(key).join(inserts.where(F.col(key).isNotNull()).select(key), key, "left_semi")
+    counted = repeated.unionByName(held).select(key, F.lit("duplicate id").alias("violation"))
     return per_row.unionByName(counted).distinct()
 
 
@@ -113,7 +114,10 @@ def raise_on_violations(violations: DataFrame, sample: int = 20) -> None:
 def change_log(golden: DataFrame, inserts: DataFrame, updates: DataFrame, contract: DatasetContract = READINGS) -> DataFrame:
     """Which keys the run inserted or overwrote, and whether an overwrite changed a value."""
     key = contract.key
-    before = golden.select(key, *[F.col(c).alias(f"old_{c}") for c in VALUE_COLUMNS])
+    # Only golden rows of updated keys are looked at; the semi join can broadcast the keys.
+    before = golden.join(updates.select(key), key, "left_semi").select(
+        key, *[F.col(c).alias(f"old_{c}") for c in VALUE_COLUMNS]
+    )
     changed = F.lit(False)
     for c in VALUE_COLUMNS:
         changed = changed | ~F.col(c).eqNullSafe(F.col(f"old_{c}"))
