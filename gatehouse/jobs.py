@@ -75,6 +75,10 @@ def run_summary(spark, tables_dir):
     return audit.run_summary(_tables(spark, tables_dir).reading_history)
 
 
+def run_outcomes_by_run(spark, tables_dir):
+    return audit.run_outcomes_by_run(_tables(spark, tables_dir).reading_history)
+
+
 def daily_status_counts(spark, tables_dir):
     return audit.daily_status_counts(_tables(spark, tables_dir).reading_history)
 

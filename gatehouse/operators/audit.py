@@ -62,6 +62,31 @@ def run_summary(history: DataFrame) -> DataFrame:
     return summarize(current_run_rows(history))
 
 
+def run_outcomes_by_run(history: DataFrame) -> DataFrame:
+    """The summary of every stored run, so a run can still be audited after it is closed.
+
+    Runs are told apart by their clock (``load_timestamp``, one per run). Grouping sets give
+    each run's total and its counts by status and by message in one scan and one shuffle,
+    combined map-side, so a run holding most of the history is no hotter than its few groups.
+    """
+    run = "load_timestamp"
+    gid = F.col("gid")
+    return (
+        history.groupingSets([[run], [run, "load_status"], [run, "validation_message"]],
+                             run, "load_status", "validation_message")
+        .agg(F.count("*").alias("rows"), F.grouping_id().alias("gid"))
+        .select(
+            run,
+            F.when(gid == 3, F.lit("total"))
+            .when(gid == 1, F.lit("load_status"))
+            .otherwise(F.lit("validation_message")).alias("section"),
+            F.when(gid == 1, F.col("load_status"))
+            .when(gid == 2, F.col("validation_message")).alias("label"),
+            "rows",
+        )
+    )
+
+
 def daily_status_counts(history: DataFrame) -> DataFrame:
     return history.groupBy(to_load_date("load_timestamp").alias("load_date"), "load_status").agg(
         F.count("*").alias("rows")

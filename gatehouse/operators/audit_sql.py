@@ -23,6 +23,14 @@ SELECT 'load_status', load_status, COUNT(*) FROM ({OPEN_RUN}) GROUP BY load_stat
 UNION ALL
 SELECT 'validation_message', validation_message, COUNT(*) FROM ({OPEN_RUN}) GROUP BY validation_message"""
 
+RUN_OUTCOMES_BY_RUN_SQL = """SELECT load_timestamp, 'total' AS section, CAST(NULL AS VARCHAR) AS label, COUNT(*) AS rows
+FROM reading_history GROUP BY load_timestamp
+UNION ALL
+SELECT load_timestamp, 'load_status', load_status, COUNT(*) FROM reading_history GROUP BY load_timestamp, load_status
+UNION ALL
+SELECT load_timestamp, 'validation_message', validation_message, COUNT(*)
+FROM reading_history GROUP BY load_timestamp, validation_message"""
+
 DAILY_STATUS_COUNTS_SQL = """SELECT CAST(load_timestamp AS DATE) AS load_date, load_status, COUNT(*) AS rows
 FROM reading_history GROUP BY ALL"""
 

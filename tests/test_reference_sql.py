@@ -20,6 +20,7 @@ CASES = {
     "run_status_counts": (jobs.run_status_counts, audit_sql.RUN_STATUS_COUNTS_SQL),
     "run_message_counts": (jobs.run_message_counts, audit_sql.RUN_MESSAGE_COUNTS_SQL),
     "run_summary": (jobs.run_summary, audit_sql.RUN_SUMMARY_SQL),
+    "run_outcomes_by_run": (jobs.run_outcomes_by_run, audit_sql.RUN_OUTCOMES_BY_RUN_SQL),
     "daily_status_counts": (jobs.daily_status_counts, audit_sql.DAILY_STATUS_COUNTS_SQL),
     "daily_message_counts": (jobs.daily_message_counts, audit_sql.DAILY_MESSAGE_COUNTS_SQL),
     "rejected_files": (jobs.rejected_files, audit_sql.REJECTED_FILES_SQL),
