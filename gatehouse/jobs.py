@@ -399,6 +399,11 @@ def reading_lag_by_file(spark, tables_dir):
     return inbox_reports.reading_lag_by_file(t.inbox_files, _verdicts(t))
 
 
+def late_delivery_days(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return inbox_reports.late_delivery_days(t.inbox_files, _verdicts(t))
+
+
 # ---- flagship --------------------------------------------------------------------------------
 def batch_outcome(spark, tables_dir, as_of=STAGED_BATCH_CLOCK):
     """What happened to this batch's rows, and why: final status and message counts."""

@@ -1,4 +1,4 @@
-"""Reports over deliveries: redeliveries, header forms, daily fates, reading lag per file."""
+"""Reports over deliveries: redeliveries, header forms, daily fates, reading lag per file and day."""
 
 from __future__ import annotations
 
@@ -54,3 +54,32 @@ def reading_lag_by_file(inbox: DataFrame, verdicts: DataFrame, contract: Dataset
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
         "first_reading", "last_reading",
     )
+
+
+def late_delivery_days(inbox: DataFrame, verdicts: DataFrame, contract: DatasetContract = READINGS,
+                       late_after_days: int = 7) -> DataFrame:
+    """Per delivery day: accepted files and rows, and how many rows arrived late.
+
+    A row is late when its parsed reading time lies more than ``late_after_days`` days before
+    its file's delivery; rows whose time does not parse are never late. Rows are counted per
+    file first (a partial count per task, however large one delivery is), then per day, and
+    files with no data rows still count as delivered that day.
+    """
+    accepted = ib.accepted_bodies(inbox, verdicts)
+    rows = ib.parse_records(accepted.select("file_id", "delivered_at", "body"), contract)
+    reading = try_parse_timestamp(contract.timestamp_column)
+    late = reading < F.col("delivered_at") - F.make_dt_interval(F.lit(late_after_days))
+    per_file = rows.groupBy("file_id").agg(
+        F.count("*").alias("rows"), F.count_if(F.coalesce(late, F.lit(False))).alias("late_rows")
+    )
+    files = accepted.select("file_id", F.to_date("delivered_at").alias("delivery_date"))
+    return (
+        files.join(per_file, "file_id", "left")
+        .groupBy("delivery_date")
+        .agg(
+            F.count("*").alias("files"),
+            F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
+            F.coalesce(F.sum("late_rows"), F.lit(0)).cast("bigint").alias("late_rows"),
+            F.count_if(F.col("late_rows") > 0).alias("late_files"),
+        )
+    )

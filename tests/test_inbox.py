@@ -13,6 +13,7 @@ import io
 import pytest
 
 from gatehouse.contract import READINGS
+from gatehouse.operators import inbox_reports
 from gatehouse.sources import inbox as ib
 
 HEADER = "id,room_id,noted_date,temp,out_or_in"
@@ -165,3 +166,38 @@ def test_route_gives_every_delivery_a_fate(inbox, verdicts):
     assert routed[list(BODIES).index("notes.txt") + 1] == ib.IGNORED
     assert routed[list(BODIES).index("wide.csv") + 1] == ib.REJECTED_FOLDER
     assert routed[100] == ib.PROCESSED_FOLDER
+
+
+def test_late_delivery_days_match_brute_force(spark):
+    # Made-up deliveries over two days: late, on-time, exactly-a-week-old, unparseable and
+    # null reading times, a header-only file and a rejected file.
+    day1, day2 = dt.datetime(2024, 2, 10, 9, 0), dt.datetime(2024, 2, 11, 18, 30)
+    files = [
+        (1, "a.csv", day1, f"{HEADER}\n1,r,01-01-2024 10:00,1,In\n2,r,09-02-2024 10:00,1,In\n3,r,warm,1,In\n"),
+        (2, "b.csv", day1, f"{HEADER}\n4,r,03-02-2024 09:00,1,In\n5,r,03-02-2024 08:59,1,Out\n6,r,,1,In\n"),
+        (3, "c.csv", day2, f"{HEADER}\r\n"),
+        (4, "d.csv", day2, f"{HEADER}\n7,r,11-02-2024 18:00,1,In\n"),
+        (5, "bad.csv", day2, "ID,room_id,noted_date,temp,out_or_in\n8,r,01-01-2020 00:00,1,In\n"),
+    ]
+    rows = [(i, n, t, t, len(b.encode()), bytearray(b.encode())) for i, n, t, b in files]
+    inbox = spark.createDataFrame(rows, SCHEMA)
+    none = spark.createDataFrame([], "file_name string, byte_size bigint, modified_at timestamp_ntz")
+    verdicts = ib.judge_new_files(inbox, none)
+    got = {tuple(r) for r in inbox_reports.late_delivery_days(inbox, verdicts).collect()}
+
+    expected = {}
+    for _, name, delivered, body in files:
+        if name == "bad.csv":
+            continue
+        data = [r for r in csv.reader(io.StringIO(body.replace("\r\n", "\n"), newline="")) if r][1:]
+        late = 0
+        for fields in data:
+            try:
+                reading = dt.datetime.strptime(fields[2], "%d-%m-%Y %H:%M")
+            except ValueError:
+                continue
+            late += reading < delivered - dt.timedelta(days=7)
+        f, n, lr, lf = expected.get(delivered.date(), (0, 0, 0, 0))
+        expected[delivered.date()] = (f + 1, n + len(data), lr + late, lf + (late > 0))
+    assert got == {(d, *v) for d, v in expected.items()}
+    assert got == {(day1.date(), 2, 6, 2, 2), (day2.date(), 2, 1, 0, 0)}
