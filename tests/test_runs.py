@@ -9,7 +9,7 @@ import pytest
 from conftest import rows_of_spark, table_dir
 from pyspark.sql import functions as F
 
-from gatehouse.operators import audit, classify as cls
+from gatehouse.operators import audit, classify as cls, golden as gld
 from gatehouse.plans import load_run as plan
 from gatehouse.session import configure, new_store_root
 from gatehouse.sources import inbox as ib
@@ -120,3 +120,33 @@ def test_replay_carries_golden_from_day_to_day(spark, tables):
     before = {r.id for r in tables.golden_readings.select("id").collect()}
     after = {r.id for r in golden.select("id").collect()}
     assert before <= after
+
+
+def _made_up_inbox(spark, with_long_room):
+    # Made-up deliveries: one clean file and one whose room is longer than golden allows.
+    header = "id,room_id,noted_date,temp,out_or_in"
+    bodies = [(1, "clean.csv", f"{header}\nt-1,Room A,01-02-2024 10:00,20.5,In\nt-2,Room B,02-02-2024 11:00,19,Out\n")]
+    if with_long_room:
+        bodies.append((2, "long.csv", f"{header}\nt-3,{'R' * 256},03-02-2024 12:00,18,In\n"))
+    when = dt.datetime(2024, 2, 20)
+    rows = [(i, n, when, when, len(b.encode()), bytearray(b.encode())) for i, n, b in bodies]
+    return spark.createDataFrame(
+        rows, "file_id bigint, file_name string, delivered_at timestamp_ntz, modified_at timestamp_ntz, "
+              "byte_size bigint, body binary")
+
+
+def test_refused_promotion_then_retry_without_the_file_equals_a_clean_run(spark, tables):
+    store = new_store(spark, tables, "refused")
+    with pytest.raises(gld.ConstraintViolation, match="t-3"):
+        plan.load_run(store, _made_up_inbox(spark, True), AS_OF)
+    # The refused run is invisible: golden and history are as before it.
+    assert rows_of_spark(store.golden()) == rows_of_spark(tables.golden_readings)
+    assert rows_of_spark(store.history()) == rows_of_spark(tables.reading_history)
+    # Retried under the same run once the file is set aside, it equals a clean run without it.
+    retried = plan.load_run(store, _made_up_inbox(spark, False), AS_OF)
+    clean_store = new_store(spark, tables, "refused-clean")
+    clean = plan.load_run(clean_store, _made_up_inbox(spark, False), AS_OF)
+    assert rows_of_spark(retried) == rows_of_spark(clean)
+    assert rows_of_spark(store.golden()) == rows_of_spark(clean_store.golden())
+    assert rows_of_spark(store.history()) == rows_of_spark(clean_store.history())
+    assert rows_of_spark(store.manifest()) == rows_of_spark(clean_store.manifest())
