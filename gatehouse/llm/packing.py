@@ -13,6 +13,7 @@ from __future__ import annotations
 import bisect
 import functools
 import os
+import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
 
@@ -26,6 +27,9 @@ SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 KNOWN_WORDS = 800_000
 MARKS = ".,;:!?#$%&*"
+# Byte-level models spell a byte that is no visible Latin-1 character as a letter from U+0100 on.
+UNSEEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_LETTERS = {byte: 0x100 + n for n, byte in enumerate(UNSEEN)}
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 PLAN = "length long, first long, until long, per_sequence long, first_sequence long, room_used long"
 
@@ -53,6 +57,10 @@ class WordIds(dict):
             ids = self[stem] + self[word[len(stem):]]
         elif lower != word and "Σ" not in word:  # whose lower case depends on the place in the word
             ids = self[lower]
+        elif lower == word and word.isalpha() and unicodedata.is_normalized("NFC", word):
+            # One stretch of letters needs only the tokenizer's model, at a third of the time.
+            spelled = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = array("I", [token.id for token in self.tokenizer.model.tokenize(spelled)]).tobytes()
         else:
             ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(self) < KNOWN_WORDS:
@@ -146,18 +154,18 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give every piece a sequence_id and its offset there; other columns are carried along.
 
-    ``pieces`` needs doc_id, piece and length (1 to ``capacity``); a column named ``bucket``,
-    ``one`` or like the plan's would clash. Sequences have no gaps before their last token.
+    ``pieces`` needs doc_id, piece and length (1 to ``capacity``); names used by the plan
+    (``bucket``, ``one``, ``number`` and the like) are taken. Sequences have no gaps before their last token.
     """
     pieces = settled(pieces)
     # At most ``capacity`` rows, whatever the corpus.
     counts = {r["length"]: r["many"] for r in pieces.groupBy("length").agg(F.count("*").alias("many")).collect()}
     plan = pieces.sparkSession.createDataFrame(plan_sequences(counts, capacity), PLAN)
-    buckets = 1 + max(counts.values(), default=0) // ROWS_PER_BUCKET
-    numbered = running_sum(
-        pieces.withColumns({"bucket": F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)), "one": F.lit(1)}),
-        "length", "bucket", [F.col("doc_id"), F.col("piece")], "one", "number",
-    )
+    buckets = pieces.sparkSession.createDataFrame(
+        [(length, 1 + many // ROWS_PER_BUCKET) for length, many in counts.items()], "length long, buckets long")
+    dealt = pieces.join(F.broadcast(buckets), "length").withColumns(
+        {"bucket": F.pmod(F.xxhash64("doc_id", "piece"), F.col("buckets")), "one": F.lit(1)})
+    numbered = running_sum(dealt, "length", "bucket", [F.col("doc_id"), F.col("piece")], "one", "number")
     slot = F.col("number") - F.col("first")
     return (
         numbered.join(F.broadcast(plan), "length")

@@ -10,7 +10,7 @@ from gatehouse.session import shared_root
 # Java and Python regular expression for a word: anything between ASCII blanks.
 WORD = r"[^\x20\x09-\x0D]+"
 
-ROWS_PER_BUCKET = 20_000
+ROWS_PER_BUCKET = 1_000
 
 
 def table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
