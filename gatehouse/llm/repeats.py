@@ -234,12 +234,28 @@ def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.full(len(seen), symbol[-1]), seen, doc[last][first]]
 
 
+def shrink(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each text, as whole texts have to travel to what was found in them."""
+    from zlib import crc32
+
+    from zstandard import ZstdCompressor
+
+    small = ZstdCompressor(level=1).compress
+    for batch in batches:
+        texts = [(text.as_py() or "").encode("utf-8", "surrogatepass") for text in batch["text"]]
+        yield pa.record_batch([batch["doc_id"], pa.array(map(crc32, texts), pa.int64()),
+                               pa.array(map(small, texts), pa.binary())], ["doc_id", "crc", "packed"])
+
+
 def cut_out(window: int):
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from zstandard import ZstdDecompressor
+
+        full = ZstdDecompressor().decompress
         for batch in batches:
             rows = []
-            for text, found in zip(batch["text"], batch["found"]):
-                words = (text.as_py() or "").encode("utf-8", "surrogatepass").split()
+            for packed, found in zip(batch["packed"], batch["found"]):
+                words = full(packed.as_py()).split()
                 keep = np.ones(len(words) + 1, np.int64)
                 if found.is_valid:
                     change = np.zeros(len(words) + 1, np.int64)
@@ -273,8 +289,9 @@ def remove_repeats(documents: DataFrame, window_words: int = WINDOW_WORDS) -> Da
         .groupBy(F.col("doc_id").alias("id"), F.shiftright("place", 31).alias("text_crc"))
         .agg(F.collect_list(F.struct(F.col("place").bitwiseAND((1 << 31) - 1).alias("start"), "windows")).alias("found"))
     )
-    same = (F.coalesce("doc_id", F.lit(int(NO_ID))) == F.col("id")) & (F.crc32("text") == F.col("text_crc"))
-    return documents.join(found, same, "left").select("doc_id", "text", "found").mapInArrow(
+    texts = documents.mapInArrow(shrink, "doc_id long, crc long, packed binary")
+    same = (F.coalesce("doc_id", F.lit(int(NO_ID))) == F.col("id")) & (F.col("crc") == F.col("text_crc"))
+    return texts.join(found, same, "left").select("doc_id", "packed", "found").mapInArrow(
         cut_out(window_words), "doc_id long, n_words long, n_removed long, kept string")
 
 
