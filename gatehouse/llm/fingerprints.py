@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 
 LEAST, USUAL, MOST = 12, 32, 128  # bytes of a chunk
 RARE, FREQUENT = 0xFC00, 0xF000  # bits that are 0 at a cut before and behind the usual length
+ROWS_AT_ONCE = 500
 GEAR = np.random.default_rng(2024).integers(0, 1 << 16, 256, np.uint16)
 
 
@@ -89,7 +90,7 @@ def compare_versions(rows: DataFrame, text: str, versions: list[str]) -> DataFra
         schema = schema.add(name, DoubleType() if name.startswith("near_") else StringType())
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (large.slice(at, ROWS_AT_ONCE) for large in batches for at in range(0, len(large), ROWS_AT_ONCE)):
             # Row by row, as neighbouring rows often hold the same texts.
             marks = [[fingerprint(t.as_py() or "") for t in row] for row in zip(*(batch[c] for c in texts))]
             near = [[likeness(row[0], mark) for mark in row[1:]] for row in marks]
