@@ -17,7 +17,7 @@ import itertools
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.llm.shared import ROWS_PER_BUCKET, WORD, running_sum, settled, table
@@ -26,6 +26,12 @@ WEIGHTS = (5, 2, 1)
 MOST_PASSES = 3
 BLOCK_WORDS = 4096
 GOLDEN = 0.6180339887498949
+SEED = 17
+
+
+def drawn(doc_id: Column, text: Column, seed: int) -> Column:
+    """The number that decides a document's place in its source's random order."""
+    return F.xxhash64(F.lit(seed), doc_id, text)
 
 
 def share_out(sizes: list[int], weights: list[float], most_passes: int = MOST_PASSES) -> list[float]:
@@ -43,7 +49,7 @@ def share_out(sizes: list[int], weights: list[float], most_passes: int = MOST_PA
 
 def mix(
     documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_passes: int = MOST_PASSES,
-    block_words: int = BLOCK_WORDS, seed: int = 17,
+    block_words: int = BLOCK_WORDS, seed: int = SEED,
 ) -> tuple[DataFrame, DataFrame]:
     """The schedule of a mix: ``(documents measured, parts taken)``.
 
@@ -57,7 +63,7 @@ def mix(
     spark = documents.sparkSession
     measured = settled(documents.select(
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("drawn"),
+        drawn(F.col("doc_id"), F.col("text"), seed).alias("drawn"),
     ))
     totals = measured.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
     totals.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
@@ -75,7 +81,7 @@ def mix(
     laid = running_sum(dealt, "source_no", "bucket", [F.col("drawn"), F.col("doc_id"), F.col("size")], "size", "start")
     # Equal rows without words share a start; they take no part, so their number may be equal too.
     laid = settled(laid.select(
-        "doc_id", "size", "source_size", "target", "quota", "source_no", "start",
+        "doc_id", "drawn", "size", "source_size", "target", "quota", "source_no", "start",
         F.struct("source_no", "start", (F.col("size") > 0).alias("has_words")).alias("row_id"),
     ))
     passes = F.explode(F.sequence(F.lit(0), F.lit(most_passes - 1)))
@@ -131,6 +137,24 @@ def schedule(spark: SparkSession, targets: list[float], block_words: int) -> Dat
     return numbered.union(last.select((F.col("ahead") + F.col("turn")).alias("slot"), "source_no", "turn"))
 
 
+def take(documents: DataFrame, **how) -> DataFrame:
+    """The documents of a mix, with all their columns: each row as often as the mix takes most of its words.
+
+    ``how`` are parameters of ``mix``. Documents without words are in no mix. Of repeated rows, each is taken as often as
+    the one taken most.
+    """
+    laid, parts = mix(documents, **how)
+    passes = parts.groupBy("row_id", "pass").agg(F.sum("words").alias("words"))
+    often = (
+        laid.join(passes, "row_id").where("2 * words >= size").groupBy("row_id", "drawn").agg(F.count("*").alias("often"))
+        .groupBy(F.col("drawn").alias("mix_key")).agg(F.max("often").cast("int").alias("mix_often"))
+    )
+    return (
+        documents.join(often, drawn(documents["doc_id"], documents["text"], how.get("seed", SEED)) == F.col("mix_key"))
+        .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_often"))).select(*documents.columns)
+    )
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the mix of all sources takes, repeats counted."""
     laid, parts = mix(table(spark, tables_dir, "documents", "doc_id", "text", "source"))
