@@ -15,25 +15,21 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Groups: day, month, year, hour, minute.
+# Groups: day, month, year, hour, minute. Any other text matches as a whole, with empty groups.
 NOTED_DATE_PATTERN = (
     r"(?s)^\s*(\d{1,2})[-/. ](\d{1,2})[-/. ](\d{1,4})"
-    r"(?:\s+(\d{1,2})(?:[:.](\d{1,2})(?:\D.*)?)?)?\s*$"
+    r"(?:\s+(\d{1,2})(?:[:.](\d{1,2})(?:\D.*)?)?)?\s*$|^.*$"
 )
 
 
-def _part(text: Column, group: int) -> Column:
-    return F.nullif(F.regexp_extract(text, NOTED_DATE_PATTERN, group), F.lit("")).try_cast("int")
-
-
 def try_parse_timestamp(text: Column | str) -> Column:
     """The timestamp a reading-time text denotes, or null when it denotes none."""
     text = F.col(text) if isinstance(text, str) else text
-    year = _part(text, 3)
-    hour = F.coalesce(_part(text, 4), F.lit(0))
-    minute = F.coalesce(_part(text, 5), F.lit(0))
-    parsed = F.try_make_timestamp_ntz(year, _part(text, 2), _part(text, 1), hour, minute, F.lit(0))
-    return F.when(text.rlike(NOTED_DATE_PATTERN) & (year >= 1), parsed)
+    # One pass of the pattern; Spark computes the repeated expression once per row.
+    parts = F.split(F.regexp_replace(text, NOTED_DATE_PATTERN, "$1,$2,$3,$4,$5"), ",")
+    day, month, year, hour, minute = (F.get(parts, F.lit(n)).try_cast("int") for n in range(5))
+    parsed = F.try_make_timestamp_ntz(year, month, day, F.coalesce(hour, F.lit(0)), F.coalesce(minute, F.lit(0)), F.lit(0))
+    return F.when(year >= 1, parsed)
 
 
 def parse_timestamp_strict(text: Column | str) -> Column:

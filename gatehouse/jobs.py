@@ -24,7 +24,7 @@ from gatehouse.plans import load_run as plan
 from gatehouse.session import configure, new_store_root
 from gatehouse.sources import inbox as ib
 from gatehouse.sources.layers import RunStore, run_id_for
-from gatehouse.sources.tables import Tables, spread
+from gatehouse.sources.tables import Tables
 
 # The clock of the current staged batch (its files were staged in the hour before).
 STAGED_BATCH_CLOCK = dt.datetime(2024, 2, 1)
@@ -39,16 +39,6 @@ def _tables(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 
 
-def _staged(t: Tables) -> DataFrame:
-    """The staged batch, spread over all cores when it scans as fewer partitions."""
-    return spread(t.staged_readings)
-
-
-def _inbox(t: Tables) -> DataFrame:
-    """The inbox, spread over all cores when it scans as fewer partitions."""
-    return spread(t.inbox_files)
-
-
 def _store(spark: SparkSession, t: Tables, label: str) -> RunStore:
     return RunStore(spark, new_store_root(spark, label), t.golden_readings, t.reading_history,
                     t.rejection_log, t.archive_listing)
@@ -122,27 +112,27 @@ def golden_without_history(spark, tables_dir):
 
 # ---- the staged batch: rules ------------------------------------------------------------
 def validate_staged(spark, tables_dir, as_of=STAGED_BATCH_CLOCK):
-    return val.validate(_staged(_tables(spark, tables_dir)), as_of)
+    return val.validate(_tables(spark, tables_dir).staged_readings, as_of)
 
 
 def quarantine_invalid_rows(spark, tables_dir, as_of=STAGED_BATCH_CLOCK):
     """Writes the quarantined rows as their own table and returns them."""
     t = _tables(spark, tables_dir)
     path = f"{new_store_root(spark, 'quarantine')}/quarantine"
-    val.quarantine(_staged(t), as_of).write.mode("overwrite").parquet(path)
+    val.quarantine(t.staged_readings, as_of).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*BATCH_COLUMNS)
 
 
 def rule_failure_profile(spark, tables_dir, as_of=STAGED_BATCH_CLOCK):
-    return val.rule_failure_profile(_staged(_tables(spark, tables_dir)), as_of)
+    return val.rule_failure_profile(_tables(spark, tables_dir).staged_readings, as_of)
 
 
 def invalid_value_catalog(spark, tables_dir, as_of=STAGED_BATCH_CLOCK):
-    return val.invalid_value_catalog(_staged(_tables(spark, tables_dir)), as_of)
+    return val.invalid_value_catalog(_tables(spark, tables_dir).staged_readings, as_of)
 
 
 def room_error_rates(spark, tables_dir, as_of=STAGED_BATCH_CLOCK):
-    return audit.room_error_rates(val.validate(_staged(_tables(spark, tables_dir)), as_of))
+    return audit.room_error_rates(val.validate(_tables(spark, tables_dir).staged_readings, as_of))
 
 
 def approx_rows_per_room(spark, tables_dir):
@@ -155,7 +145,7 @@ def parse_noted_date(spark, tables_dir):
 
 
 def parse_noted_date_strict(spark, tables_dir, as_of=STAGED_BATCH_CLOCK):
-    batch = val.validate(_staged(_tables(spark, tables_dir)), as_of).where(F.col("load_status") == PROCESSING)
+    batch = val.validate(_tables(spark, tables_dir).staged_readings, as_of).where(F.col("load_status") == PROCESSING)
     return batch.select("id", "noted_date", parse_timestamp_strict("noted_date").alias("noted_ts"))
 
 
@@ -166,13 +156,13 @@ def to_decimal_temp(spark, tables_dir):
 
 def resent_after_error(spark, tables_dir, as_of=STAGED_BATCH_CLOCK):
     t = _tables(spark, tables_dir)
-    return audit.resent_after_error(val.validate(_staged(t), as_of), t.reading_history)
+    return audit.resent_after_error(val.validate(t.staged_readings, as_of), t.reading_history)
 
 
 # ---- the staged batch: keys ----------------------------------------------------------------
 def _classified(spark, tables_dir, as_of):
     t = _tables(spark, tables_dir)
-    return t, cls.classify(_staged(t), t.golden_readings, as_of)
+    return t, cls.classify(t.staged_readings, t.golden_readings, as_of)
 
 
 def duplicate_keys(spark, tables_dir):
@@ -181,12 +171,12 @@ def duplicate_keys(spark, tables_dir):
 
 def mark_reprocessed(spark, tables_dir, as_of=STAGED_BATCH_CLOCK):
     t = _tables(spark, tables_dir)
-    return cls.mark_reprocessed(_staged(t), t.golden_readings, as_of).select(*STAGED_TEXT_COLUMNS)
+    return cls.mark_reprocessed(t.staged_readings, t.golden_readings, as_of).select(*STAGED_TEXT_COLUMNS)
 
 
 def mark_duplicates(spark, tables_dir, as_of=STAGED_BATCH_CLOCK):
     t = _tables(spark, tables_dir)
-    return cls.mark_duplicates(_staged(t), t.golden_readings, as_of).select(*BATCH_COLUMNS)
+    return cls.mark_duplicates(t.staged_readings, t.golden_readings, as_of).select(*BATCH_COLUMNS)
 
 
 def classify_staged(spark, tables_dir, as_of=STAGED_BATCH_CLOCK):
@@ -207,7 +197,7 @@ def file_quality_scorecard(spark, tables_dir, as_of=STAGED_BATCH_CLOCK):
 
 def duplicate_key_report(spark, tables_dir, as_of=STAGED_BATCH_CLOCK):
     t = _tables(spark, tables_dir)
-    return audit.duplicate_key_report(val.validate(_staged(t), as_of), t.golden_readings)
+    return audit.duplicate_key_report(val.validate(t.staged_readings, as_of), t.golden_readings)
 
 
 # ---- golden ----------------------------------------------------------------------------------
@@ -234,23 +224,14 @@ def check_golden_constraints(spark, tables_dir, as_of=STAGED_BATCH_CLOCK):
 
 
 def upsert_golden(spark, tables_dir, as_of=STAGED_BATCH_CLOCK):
-    """Checks constraints, writes the new snapshot to its own folder, returns it read back.
+    """Checks constraints, stores the batch's golden rows, folds them in and returns the new golden.
 
-    The promotable rows are classified once and stored with their parsed values, so the
-    constraint check and the upsert both read that table instead of classifying again. The
-    previous snapshot stays readable until the new one is committed.
+    The previous table stays readable until the new one is complete.
     """
     t = _tables(spark, tables_dir)
     store = _store(spark, t, "upsert")
-    run_id = run_id_for(as_of)
-    classified = cls.classify(_staged(t), t.golden_readings, as_of, keep_parsed=True)
-    store.write_run(gld.promotable(classified), "promoted", run_id)
-    promoted = store.read_run("promoted", run_id).drop("run_id")
-    inserts, updates = gld.insert_rows(promoted, as_of), gld.update_rows(promoted, as_of)
-    gld.raise_on_violations(gld.constraint_violations(t.golden_readings, inserts, updates))
-    store.write_run(gld.upsert(t.golden_readings, inserts, updates), "golden", run_id)
-    store.mark(run_id, "committed")
-    return store.golden()
+    plan.load_staged(store, t.staged_readings, as_of)
+    return store.fold_golden()
 
 
 def golden_change_log(spark, tables_dir, as_of=STAGED_BATCH_CLOCK):
@@ -293,20 +274,17 @@ def run_reconciliation(spark, tables_dir, as_of=STAGED_BATCH_CLOCK):
 # ---- history and runs --------------------------------------------------------------------------
 def append_history(spark, tables_dir, as_of=STAGED_BATCH_CLOCK):
     t = _tables(spark, tables_dir)
-    return plan.append_history(_store(spark, t, "append"), _staged(t), as_of)
+    return plan.append_history(_store(spark, t, "append"), t.staged_readings, as_of)
 
 
 def close_run(spark, tables_dir):
     t = _tables(spark, tables_dir)
-    store = _store(spark, t, "close")
-    closed = plan.close_run(store)
-    closed.cache().count()
-    return closed
+    return plan.close_run(_store(spark, t, "close"))
 
 
 def load_run(spark, tables_dir, as_of=INBOX_RUN_CLOCK):
     t = _tables(spark, tables_dir)
-    return plan.load_run(_store(spark, t, "load"), _inbox(t), as_of)
+    return plan.load_run(_store(spark, t, "load"), t.inbox_files, as_of)
 
 
 def rerun_load_run(spark, tables_dir, as_of=INBOX_RUN_CLOCK, stop_after="history"):
@@ -314,20 +292,20 @@ def rerun_load_run(spark, tables_dir, as_of=INBOX_RUN_CLOCK, stop_after="history
     t = _tables(spark, tables_dir)
     store = _store(spark, t, "rerun")
     try:
-        plan.load_run(store, _inbox(t), as_of, stop_after=stop_after)
+        plan.load_run(store, t.inbox_files, as_of, stop_after=stop_after)
     except plan.StoppedRun:
         pass
-    return plan.load_run(store, _inbox(t), as_of)
+    return plan.load_run(store, t.inbox_files, as_of)
 
 
 def replay_daily_runs(spark, tables_dir):
     t = _tables(spark, tables_dir)
-    return plan.replay_daily_runs(_store(spark, t, "replay"), _inbox(t))
+    return plan.replay_daily_runs(_store(spark, t, "replay"), t.inbox_files)
 
 
 # ---- inbox ------------------------------------------------------------------------------------
 def _verdicts(t: Tables) -> DataFrame:
-    return ib.judge_new_files(_inbox(t), ib.consumed_from_archive(t.archive_listing))
+    return ib.judge_new_files(t.inbox_files, ib.consumed_from_archive(t.archive_listing))
 
 
 def discover_inbox_files(spark, tables_dir):
@@ -355,9 +333,9 @@ def route_files(spark, tables_dir):
     """Writes the manifest (so a next run skips consumed files) and returns it."""
     t = _tables(spark, tables_dir)
     store = _store(spark, t, "route")
-    run_id = run_id_for(INBOX_RUN_CLOCK)
-    store.write_run(ib.route(t.inbox_files, _verdicts(t)), "manifest", run_id)
-    store.mark(run_id, "committed")
+    attempt = store.begin(run_id_for(INBOX_RUN_CLOCK))
+    store.write(ib.route(t.inbox_files, _verdicts(t)), "manifest", attempt)
+    store.commit(attempt)
     return store.manifest().select("file_id", "file_name", "byte_size", "modified_at", "disposition")
 
 
@@ -365,17 +343,17 @@ def log_rejected_files(spark, tables_dir, as_of=INBOX_RUN_CLOCK):
     """Appends this run's rejections to the stored log; returns the new rows."""
     t = _tables(spark, tables_dir)
     store = _store(spark, t, "rejections")
-    run_id = run_id_for(as_of)
-    store.write_run(ib.rejection_rows(_verdicts(t), as_of), "rejections", run_id)
-    store.mark(run_id, "committed")
-    return store.read_run("rejections", run_id).select("file_name", "reason", "log_timestamp")
+    attempt = store.begin(run_id_for(as_of))
+    new = store.write(ib.rejection_rows(_verdicts(t), as_of), "rejections", attempt)
+    store.commit(attempt)
+    return new
 
 
 def stage_inbox_files(spark, tables_dir, as_of=INBOX_RUN_CLOCK):
     """Overwrites staging with the accepted files' rows and returns staging read back."""
     t = _tables(spark, tables_dir)
     store = _store(spark, t, "staging")
-    staged = ib.stage(ib.accepted_bodies(_inbox(t), _verdicts(t)), as_of)
+    staged = ib.stage(ib.accepted_bodies(t.inbox_files, _verdicts(t)), as_of)
     staged.write.mode("overwrite").parquet(store.path("staging"))
     return store.staging()
 

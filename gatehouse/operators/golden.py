@@ -8,8 +8,9 @@ aggregates map-side, so a key sent many times costs no more than a key sent once
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.contract import READINGS, DatasetContract
@@ -100,15 +101,17 @@ def constraint_violations(
 
 
 class ConstraintViolation(RuntimeError):
-    """Promotion refused: golden's constraints reject some typed rows."""
+    """Promotion refused: golden's constraints reject typed rows; ``path`` holds every id and why."""
 
+    def __init__(self, many: int, path: str):
+        super().__init__(f"golden's constraints refuse {many} of the run's rows; see {path}")
+        self.path = path
 
-def raise_on_violations(violations: DataFrame, sample: int = 20) -> None:
-    """Fail the promotion naming offending ids (the first ``sample`` of them)."""
-    found = violations.limit(sample).collect()
-    if found:
-        named = ", ".join(f"{r[0]!r}: {r[1]}" for r in found)
-        raise ConstraintViolation(f"golden constraints refuse the run's rows ({named})")
+
+def too_long(contract: DatasetContract = READINGS) -> Column:
+    """Whether some value has more characters than golden takes."""
+    over = [F.coalesce(F.char_length(F.col(c)) > limit, F.lit(False)) for c, limit in contract.max_lengths.items()]
+    return reduce(Column.__or__, over, F.lit(False))
 
 
 def change_log(golden: DataFrame, inserts: DataFrame, updates: DataFrame, contract: DatasetContract = READINGS) -> DataFrame:

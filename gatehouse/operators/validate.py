@@ -98,6 +98,14 @@ def validate(
     return out.select(*cols)
 
 
+def unreadable_numbers(staged: DataFrame, contract: DatasetContract = READINGS) -> DataFrame:
+    """Rows that get as far as the number check and fail it: (source_file_name, id, temp) as staged."""
+    parsed = with_parsed(staged, contract)
+    reached = F.col("id").isNotNull() & F.col("room_id").isNotNull() & F.col(_TS).isNotNull()
+    bad = F.col(contract.decimal_column).isNotNull() & F.col(_DEC).isNull()
+    return parsed.where(reached & bad).select("source_file_name", "id", contract.decimal_column)
+
+
 def filter_status(batch: DataFrame, *statuses: str) -> DataFrame:
     return batch.where(F.col("load_status").isin(*statuses))
 

@@ -40,8 +40,12 @@ HEADER_LINE = r"^(?:\r?\n)*([^\n]*?)\r?(?:\n|\z)"
 QUOTED_SECTION = r'"[^"]*"'
 # One CSV record: runs of unquoted text and quoted sections (which may hold newlines).
 RECORD = r'(?:[^"\n]++|"(?:[^"]++|"")*+")++'
-# One field, matched after a leading comma: quoted, or unquoted up to the next comma.
-FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# One field, matched after a leading comma: runs of quoted sections and text without commas.
+FIELD = r',((?:[^",]++|"(?:[^"]++|"")*+")*+)'
+# A field that is one quoted section; only these lose their quotes.
+QUOTED_FIELD = r'(?s)^"(?:[^"]|"")*+"$'
+# A line without content; it makes no record.
+BLANK_LINE = r"^[ \t]*$"
 
 METADATA = ("file_id", "file_name", "delivered_at", "modified_at", "byte_size")
 
@@ -93,7 +97,8 @@ def file_checks(files: DataFrame, contract: DatasetContract = READINGS) -> DataF
     renamed = header
     for old, new in contract.header_aliases:
         renamed = F.replace(renamed, F.lit(old), F.lit(new))
-    unquoted = F.regexp_replace(text, QUOTED_SECTION, "")
+    # Quoted text keeps its place as a letter, so that a header line in quotes is still a line.
+    unquoted = F.regexp_replace(text, QUOTED_SECTION, "q")
     header_unquoted = F.regexp_extract(unquoted, HEADER_LINE, 1)
     header_commas = F.length(header_unquoted) - F.length(F.replace(header_unquoted, F.lit(","), F.lit("")))
     # Some line with more commas (outside quotes) than the header line has.
@@ -138,9 +143,9 @@ def judge_new_files(inbox: DataFrame, consumed: DataFrame, contract: DatasetCont
 
 
 def route(inbox: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The fate of every delivery: ignored, skipped, processed or rejected."""
+    """The fate of every delivery (ignored, skipped, processed or rejected) and a rejection's reason."""
     meta = inbox.select("file_id", "file_name", "byte_size", "modified_at", eligible().alias("eligible"))
-    judged = verdicts.select("file_id", F.col("disposition").alias("verdict"))
+    judged = verdicts.select("file_id", F.col("disposition").alias("verdict"), "reason")
     disposition = (
         F.when(~F.col("eligible"), F.lit(IGNORED))
         .when(F.col("verdict").isNull(), F.lit(SKIPPED))
@@ -148,34 +153,38 @@ def route(inbox: DataFrame, verdicts: DataFrame) -> DataFrame:
         .otherwise(F.lit(REJECTED_FOLDER))
     )
     return meta.join(judged, "file_id", "left").select(
-        "file_id", "file_name", "byte_size", "modified_at", disposition.alias("disposition")
+        "file_id", "file_name", "byte_size", "modified_at", disposition.alias("disposition"), "reason"
     )
 
 
+def log_rows(rejected: DataFrame, as_of: dt.datetime | str) -> DataFrame:
+    """The rejected-file log's rows for rejected files."""
+    return rejected.select("file_name", "reason", batch_clock(as_of).alias("log_timestamp"))
+
+
 def rejection_rows(verdicts: DataFrame, as_of: dt.datetime | str) -> DataFrame:
-    return verdicts.where(F.col("disposition") == REJECTED).select(
-        "file_name", "reason", batch_clock(as_of).alias("log_timestamp")
-    )
+    return log_rows(verdicts.where(F.col("disposition") == REJECTED), as_of)
 
 
 def parse_records(files: DataFrame, contract: DatasetContract = READINGS) -> DataFrame:
     """One row per data record of each file body, fields by position, nulls normalized.
 
-    The first record is the header; blank lines make no record; a later header line is data.
+    The first record is the header; empty lines and lines of blanks and tabs make no record; a
+    later header line is data.
     A carriage return before a line feed belongs to no field. Quoted fields lose their quotes
     and turn doubled quotes into one; empty fields and the contract's null markers are null.
     """
     text = F.replace(_text(F.col("body")), F.lit("\r\n"), F.lit("\n"))
     keep = [c for c in files.columns if c != "body"]
     records = files.select(*keep, F.posexplode(F.regexp_extract_all(text, F.lit(RECORD), 0)).alias("line_no", "record"))
-    data = records.where(F.col("line_no") > 0).withColumn(
+    data = records.where((F.col("line_no") > 0) & ~F.col("record").rlike(BLANK_LINE)).withColumn(
         "__fields", F.regexp_extract_all(F.concat(F.lit(","), F.col("record")), F.lit(FIELD), 1)
     )
     tokens = list(contract.null_tokens)
 
     def field(i: int) -> Column:
         raw = F.try_element_at(F.col("__fields"), F.lit(i + 1))
-        quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
+        quoted = raw.rlike(QUOTED_FIELD)
         value = F.when(quoted, F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))).otherwise(raw)
         return F.when((value == "") | value.isin(*tokens), F.lit(None).cast("string")).otherwise(value)
 

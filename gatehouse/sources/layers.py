@@ -1,42 +1,52 @@
-"""Stored layers as a folder convention: one folder per table, one subfolder per run.
-
-    <root>/staging/                       the current run's staged text rows (overwritten)
-    <root>/manifest/run_id=N/             every delivery's fate in run N, with its reason
-    <root>/rejections/run_id=N/           rejected-file log rows of run N
-    <root>/history/run_id=N/              run N's final rows, with their classified status
-    <root>/golden/run_id=N/               the golden snapshot written by run N
-    <root>/summary/run_id=N/              run N's summary, taken before it is closed
-    <root>/runs/run_id=N/state=S/         markers: "committed", then "closed"
-
-A run writes only below its own run_id, overwriting whatever an earlier attempt left there,
-and becomes visible to readers when its "committed" marker is written. Readers therefore never
-see half a run, a retry replaces its outputs instead of adding to them, and the previous
-golden snapshot stays readable until the next one is committed. The tables a store starts
-from (golden, history, rejection log, archive listing) form run 0 and are never rewritten.
+"""Stored layers of a pipeline, and the log of runs that decides what readers see.
+
+    <root>/<table>/attempt=A/   what attempt A of some run wrote: manifest, rejections, history,
+                                golden_changes, summary, refused, set_aside, ...
+    <root>/golden/attempt=A/    golden folded into one table
+    <root>/staging/             the current run's staged text rows (overwritten)
+    <root>/runs/                the log: one row is added when a run commits or runs are closed
+
+An attempt writes only to its own folders and becomes visible by its row in the log, all of it at
+once. Repeating a run makes a new attempt; until that commits, readers see the old one, and
+afterwards it stands in the old one's place. Runs follow one another in the order in which they first
+committed, whatever their clocks say. A run adds only the golden rows it changed; ``fold_golden``
+gathers them from time to time. The tables a store starts from are never rewritten.
+A store has one writer at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from gatehouse.operators.audit import HISTORY_COLUMNS
 from gatehouse.operators.golden import GOLDEN_COLUMNS
 from gatehouse.sources.tables import as_ntz
 
-COMMITTED = "committed"
-CLOSED = "closed"
-BASE_RUN = 0
+# event: counts up. place: the run's place in the sequence of runs (from 1).
+# closes: runs up to this place are closed from now on (-1: none, 0: the rows the store began with).
+# Rows without run_id close runs, or name a golden table folded up to ``place``.
+LOG = "event BIGINT, run_id STRING, place BIGINT, attempt STRING, closes BIGINT"
 
 
-def run_id_for(as_of: dt.datetime | str) -> int:
-    """A run id that orders like the run clock: yyyymmddHHMMSS."""
+def run_id_for(as_of: dt.datetime | str) -> str:
+    """The id of a batch run with this clock."""
     if isinstance(as_of, str):
         as_of = dt.datetime.fromisoformat(as_of)
-    return int(as_of.strftime("%Y%m%d%H%M%S"))
+    return f"batch-{as_of:%Y%m%d%H%M%S}"
+
+
+class Attempt(NamedTuple):
+    """One try at a run: where it writes, and its place among the runs."""
+
+    run_id: str
+    name: str
+    place: int
 
 
 class RunStore:
@@ -57,106 +67,113 @@ class RunStore:
         self.base_history = history.select(*HISTORY_COLUMNS)
         self.base_rejections = rejection_log.select("file_name", "reason", "log_timestamp")
         self.archive_listing = archive_listing
-        self._states: dict[int, str] | None = None
 
-    # -- paths and raw reads -------------------------------------------------------------
-    def path(self, table: str, run_id: int | None = None) -> str:
-        base = f"{self.root}/{table}"
-        return base if run_id is None else f"{base}/run_id={run_id}"
+    # -- folders -------------------------------------------------------------------------
+    def path(self, table: str, attempt: Attempt | str | None = None) -> str:
+        name = attempt.name if isinstance(attempt, Attempt) else attempt
+        return f"{self.root}/{table}" + (f"/attempt={name}" if name else "")
 
-    def _read(self, table: str) -> DataFrame | None:
+    def _read(self, path: str) -> DataFrame | None:
+        """The table at ``path``, or None if there is no such folder; any other fault is raised."""
         try:
-            return as_ntz(self.spark.read.parquet(self.path(table)))
-        except AnalysisException:
+            return as_ntz(self.spark.read.parquet(path))
+        except AnalysisException as fault:
+            if fault.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
-    def read_run(self, table: str, run_id: int) -> DataFrame:
-        """What run ``run_id`` wrote to ``table``, committed or not (partition-pruned read)."""
-        return as_ntz(self.spark.read.parquet(self.path(table))).where(F.col("run_id") == run_id)
-
-    def write_run(self, df: DataFrame, table: str, run_id: int) -> None:
-        """Replace run ``run_id``'s folder of ``table`` (also when ``df`` has no rows)."""
-        df.write.mode("overwrite").parquet(self.path(table, run_id))
-
-    # -- run markers ---------------------------------------------------------------------
-    def mark(self, run_id: int, state: str) -> None:
-        marker = self.spark.range(1).select(F.lit(state).alias("marked"))
-        marker.write.mode("overwrite").parquet(f"{self.path('runs', run_id)}/state={state}")
-        if self._states is not None and self._states.get(run_id) != CLOSED:
-            self._states[run_id] = state
-
-    def run_states(self) -> dict[int, str]:
-        """Run id to its furthest state; one small row per marker.
-
-        The markers are read once per store object and then kept up to date by ``mark``, so
-        a run does not list the marker folder at every step; a store has one writer.
-        """
-        if self._states is None:
-            runs = self._read("runs")
-            states: dict[int, str] = {}
-            for row in [] if runs is None else runs.select("run_id", "state").distinct().collect():
-                if states.get(row.run_id) != CLOSED:
-                    states[row.run_id] = row.state
-            self._states = states
-        return dict(self._states)
-
-    def committed_runs(self, before: int | None = None) -> list[int]:
-        ids = sorted(r for r in self.run_states() if r != BASE_RUN)
-        return [r for r in ids if before is None or r < before]
+    def write(self, df: DataFrame, table: str, attempt: Attempt) -> DataFrame:
+        """Store what an attempt made for ``table`` and return it read back."""
+        df.write.parquet(self.path(table, attempt))
+        return self.read(table, attempt)
+
+    def read(self, table: str, attempt: Attempt) -> DataFrame:
+        """What an attempt wrote, committed or not."""
+        return as_ntz(self.spark.read.parquet(self.path(table, attempt)))
+
+    # -- the log of runs -----------------------------------------------------------------
+    def log(self) -> DataFrame:
+        found = self._read(self.path("runs"))
+        return self.spark.createDataFrame([], LOG) if found is None else found
+
+    def _add(self, run_id: str | None, place: int | None, attempt: str | None, closes: int) -> None:
+        event = (self.log().agg(F.max("event")).first()[0] or 0) + 1
+        row = self.spark.createDataFrame([(event, run_id, place, attempt, closes)], LOG)
+        row.coalesce(1).write.mode("append").parquet(self.path("runs"))
+
+    def begin(self, run_id: str) -> Attempt:
+        """A new attempt at a run; a repeated run keeps its place."""
+        places = self.log().where(F.col("run_id").isNotNull()).agg(
+            F.max(F.when(F.col("run_id") == run_id, F.col("place"))).alias("own"), F.max("place").alias("last")).first()
+        return Attempt(run_id, f"a{uuid.uuid4().hex}", places["own"] or (places["last"] or 0) + 1)
+
+    def commit(self, attempt: Attempt, close_earlier: bool = True) -> None:
+        """Show the attempt to readers and, at the same moment, close the runs before it."""
+        self._add(attempt.run_id, attempt.place, attempt.name, attempt.place - 1 if close_earlier else -1)
+
+    def close_runs(self) -> None:
+        """Close every committed run and the rows the store began with."""
+        self._add(None, None, None, self.log().agg(F.max("place")).first()[0] or 0)
+
+    def runs(self, before: int | None = None) -> DataFrame:
+        """(run_id, place, attempt) of committed runs, each by its latest attempt."""
+        latest = F.max_by(F.struct("place", "attempt"), "event").alias("latest")
+        runs = self.log().where(F.col("run_id").isNotNull()).groupBy("run_id").agg(latest).select("run_id", "latest.*")
+        return runs if before is None else runs.where(F.col("place") < before)
 
     # -- reader views --------------------------------------------------------------------
-    def _committed_part(self, table: str, runs: list[int]) -> DataFrame | None:
-        if not runs:
-            return None
-        df = self._read(table)
-        return None if df is None else df.where(F.col("run_id").isin(runs))
-
     def committed(self, table: str, before: int | None = None) -> DataFrame | None:
-        """Rows of ``table`` written by committed runs (older than ``before`` when given)."""
-        return self._committed_part(table, self.committed_runs(before))
+        """Rows that committed runs (with a place below ``before``) wrote to ``table``, with run_id and place.
+
+        The join prunes the table's folders to the runs' latest attempts. None if no run ever wrote it.
+        """
+        found = self._read(self.path(table))
+        return None if found is None else found.join(self.runs(before), "attempt").drop("attempt")
 
     def golden(self, before: int | None = None) -> DataFrame:
-        """The newest committed snapshot (older than run ``before`` when given), else the base."""
-        for run in reversed(self.committed_runs(before)):
-            try:
-                return as_ntz(self.spark.read.parquet(self.path("golden", run))).select(*GOLDEN_COLUMNS)
-            except AnalysisException:
-                continue
-        return self.base_golden
+        """Golden after all committed runs (with a place below ``before``).
+
+        Starts from the latest folded table that no repeated run has overtaken, and applies the changes since.
+        """
+        log = self.log()
+        folded = log.where(F.col("run_id").isNull() & F.col("attempt").isNotNull()).alias("f")
+        if before is not None:
+            folded = folded.where(F.col("place") < before)
+        runs = log.where(F.col("run_id").isNotNull()).alias("r")
+        overtaken = (F.col("r.event") > F.col("f.event")) & (F.col("r.place") <= F.col("f.place"))
+        start = folded.join(runs, overtaken, "left_anti").orderBy(F.desc("place"), F.desc("event")).first()
+        base = self.base_golden if start is None else self._read(self.path("golden", start["attempt"]))
+        changes = self.committed("golden_changes", before)
+        if changes is None:
+            return base
+        if start is not None:
+            changes = changes.where(F.col("place") > start["place"])
+        latest = changes.groupBy("id").agg(F.max_by(F.struct(*GOLDEN_COLUMNS[1:]), "place").alias("row")).select("id", "row.*")
+        return base.join(latest.select("id"), "id", "left_anti").select(*GOLDEN_COLUMNS).unionByName(latest)
+
+    def fold_golden(self) -> DataFrame:
+        """Write golden as one table, so that readers need not gather the changes of many runs."""
+        place, name = self.log().agg(F.max("place")).first()[0] or 0, f"a{uuid.uuid4().hex}"
+        self.golden().write.parquet(self.path("golden", name))
+        self._add(None, place, name, -1)
+        return self.golden()
 
     def history(self, before: int | None = None) -> DataFrame:
         """All committed history. A run's rows stay open until that run is closed."""
-        states = self.run_states()
-        runs = self.committed_runs(before)
-        base_open = states.get(BASE_RUN) != CLOSED
-        base = self.base_history.withColumn("current_run", F.col("current_run") & F.lit(base_open))
-        part = self._committed_part("history", runs)
-        if part is None:
+        closed = self.log().agg(F.max("closes")).first()[0]
+        closed = -1 if closed is None else closed
+        base = self.base_history.withColumn("current_run", F.col("current_run") & F.lit(closed < 0))
+        stored = self.committed("history", before)
+        if stored is None:
             return base
-        closed = [r for r in runs if states.get(r) == CLOSED]
-        is_open = ~F.col("run_id").isin(closed) if closed else F.lit(True)
-        stored = part.withColumn("current_run", is_open)
-        return base.unionByName(stored.select(*HISTORY_COLUMNS))
-
-    def close_open_runs(self, before: int | None = None) -> None:
-        """Mark every run (the base tables included) that is not yet closed as closed."""
-        states = self.run_states()
-        for run in [BASE_RUN] + self.committed_runs(before):
-            if states.get(run) != CLOSED:
-                self.mark(run, CLOSED)
-
-    def run_history(self, run_id: int) -> DataFrame:
-        """The rows run ``run_id`` wrote, committed or not, with their classified status."""
-        return as_ntz(self.spark.read.parquet(self.path("history", run_id)))
+        return base.unionByName(stored.withColumn("current_run", F.col("place") > closed).select(*HISTORY_COLUMNS))
 
     def rejection_log(self, before: int | None = None) -> DataFrame:
-        part = self._committed_part("rejections", self.committed_runs(before))
-        if part is None:
-            return self.base_rejections
-        return self.base_rejections.unionByName(part.select(*self.base_rejections.columns))
+        logged = self.committed("rejections", before)
+        return self.base_rejections if logged is None else self.base_rejections.unionByName(logged.select(*self.base_rejections.columns))
 
     def manifest(self, before: int | None = None) -> DataFrame | None:
-        return self._committed_part("manifest", self.committed_runs(before))
+        return self.committed("manifest", before)
 
     def consumed(self, before: int | None = None) -> DataFrame:
         """Files consumed so far: the archive listing and files earlier runs processed or rejected."""
@@ -164,10 +181,8 @@ class RunStore:
         manifest = self.manifest(before)
         if manifest is None:
             return archived
-        moved = manifest.where(F.col("disposition").isin("processed", "rejected")).select(
-            "file_name", "byte_size", "modified_at"
-        )
-        return archived.unionByName(moved)
+        moved = manifest.where(F.col("disposition").isin("processed", "rejected"))
+        return archived.unionByName(moved.select("file_name", "byte_size", "modified_at"))
 
     def staging(self) -> DataFrame:
         return as_ntz(self.spark.read.parquet(self.path("staging")))

@@ -44,16 +44,3 @@ class Tables:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Deal the rows of a narrow input round-robin over all cores before CPU-bound work.
-
-    One small file, or one with a single row group, scans as a single task, and the row rules
-    and file checks are regex work. An input that already scans as at least as many
-    partitions as the session has cores is returned as it is, with no shuffle, so a large
-    input is never repartitioned.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

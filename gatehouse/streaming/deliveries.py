@@ -19,6 +19,8 @@ Two handlers:
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +29,7 @@ from gatehouse.contract import READINGS, DatasetContract
 from gatehouse.operators.validate import validate
 from gatehouse.plans import load_run as plan
 from gatehouse.sources import inbox as ib
-from gatehouse.sources.layers import COMMITTED, RunStore
+from gatehouse.sources.layers import RunStore
 
 DELIVERY_SCHEMA = (
     "file_id BIGINT, file_name STRING, delivered_at TIMESTAMP_NTZ, modified_at TIMESTAMP_NTZ, "
@@ -43,70 +45,74 @@ def read_deliveries(spark: SparkSession, landing: str, max_files_per_trigger: in
     return reader.parquet(landing)
 
 
-def run_id_of_batch(batch_id: int) -> int:
-    """Batch 0 is run 1: run 0 is the store's base tables."""
-    return batch_id + 1
-
-
-class GateBatch:
-    """foreachBatch handler: gate, route and log one batch; count its rows' messages."""
+class Handler:
+    """What to do with a micro-batch. ``start`` names the stream, so that its runs have ids of their own."""
 
     def __init__(self, store: RunStore, contract: DatasetContract = READINGS):
         self.store = store
         self.contract = contract
+        self.stream = "stream"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        store, contract = self.store, self.contract
-        run_id = run_id_of_batch(batch_id)
         batch = batch.persist()
         try:
-            verdicts = ib.judge_new_files(batch, store.consumed(before=run_id), contract)
-            manifest = ib.route(batch, verdicts).join(verdicts.select("file_id", "reason"), "file_id", "left")
-            store.write_run(manifest, "manifest", run_id)
-            verdicts = store.read_run("manifest", run_id)
-            store.write_run(
-                verdicts.where(F.col("disposition") == ib.REJECTED_FOLDER)
-                .join(batch.select("file_id", "delivered_at"), "file_id")
-                .select("file_name", "reason", F.col("delivered_at").alias("log_timestamp")),
-                "rejections",
-                run_id,
-            )
-            accepted = batch.join(
-                verdicts.where(F.col("disposition") == ib.PROCESSED_FOLDER).select("file_id"), "file_id", "left_semi"
-            )
-            rows = ib.parse_records(accepted.select("file_name", "delivered_at", "body"), contract).select(
-                *contract.columns,
-                F.col("delivered_at").alias("load_timestamp"),
-                F.col("file_name").alias("source_file_name"),
-            )
-            checked = validate(rows, F.col("load_timestamp"), contract)
-            counts = checked.groupBy("validation_message").agg(F.count("*").alias("rows"))
-            store.write_run(counts, "message_counts", run_id)
-            store.mark(run_id, COMMITTED)
+            self.handle(batch, f"{self.stream}-{batch_id}")
         finally:
             batch.unpersist()
 
+    def handle(self, batch: DataFrame, run_id: str) -> None:
+        raise NotImplementedError
 
-class LoadBatch:
-    """foreachBatch handler: one whole load run per batch, clocked at its latest delivery."""
 
-    def __init__(self, store: RunStore, contract: DatasetContract = READINGS):
-        self.store = store
-        self.contract = contract
+class GateBatch(Handler):
+    """Gate, route and log one batch; count its rows' messages."""
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            as_of = batch.agg(F.max("delivered_at")).first()[0]
-            if as_of is not None:
-                plan.load_run(self.store, batch, as_of, run_id=run_id_of_batch(batch_id), contract=self.contract)
-        finally:
-            batch.unpersist()
+    def handle(self, batch: DataFrame, run_id: str) -> None:
+        store, contract = self.store, self.contract
+        attempt = store.begin(run_id)
+        verdicts = ib.judge_new_files(batch, store.consumed(before=attempt.place), contract)
+        manifest = store.write(ib.route(batch, verdicts), "manifest", attempt)
+        times = batch.select("file_id", "delivered_at")
+        rejected = manifest.where(F.col("disposition") == ib.REJECTED_FOLDER).join(times, "file_id")
+        store.write(rejected.select("file_name", "reason", F.col("delivered_at").alias("log_timestamp")), "rejections", attempt)
+        accepted = batch.join(
+            manifest.where(F.col("disposition") == ib.PROCESSED_FOLDER).select("file_id"), "file_id", "left_semi"
+        )
+        rows = ib.parse_records(accepted.select("file_name", "delivered_at", "body"), contract).select(
+            *contract.columns,
+            F.col("delivered_at").alias("load_timestamp"),
+            F.col("file_name").alias("source_file_name"),
+        )
+        checked = validate(rows, F.col("load_timestamp"), contract)
+        store.write(checked.groupBy("validation_message").agg(F.count("*").alias("rows")), "message_counts", attempt)
+        store.commit(attempt)
+
+
+class LoadBatch(Handler):
+    """One whole load run per batch, clocked at its latest delivery."""
+
+    def handle(self, batch: DataFrame, run_id: str) -> None:
+        as_of = batch.agg(F.max("delivered_at")).first()[0]
+        if as_of is not None:
+            plan.load_run(self.store, batch, as_of, run_id=run_id, contract=self.contract)
+
+
+class LoadDays(Handler):
+    """One load run for each delivery day of a batch, clocked at the midnight that ends the day.
+
+    With one trigger per day, this gives what ``replay_daily_runs`` gives.
+    """
+
+    def handle(self, batch: DataFrame, run_id: str) -> None:
+        day = F.to_date("delivered_at")
+        for row in batch.select(day.alias("day")).distinct().orderBy("day").collect():
+            plan.load_run(self.store, batch.where(day == F.lit(row.day)), plan.midnight_after(row.day),
+                          run_id=f"{run_id}-{row.day}", contract=self.contract)
 
 
 def start(
     deliveries: DataFrame,
-    handler: GateBatch | LoadBatch,
+    handler: Handler,
     checkpoint: str,
     trigger: dict | None = None,
     name: str | None = None,
@@ -115,6 +121,7 @@ def start(
 
     Pass ``trigger={"processingTime": "1 minute"}`` to keep it running.
     """
+    handler.stream = f"stream-{sha256(checkpoint.encode()).hexdigest()[:16]}"
     writer = deliveries.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     if name:

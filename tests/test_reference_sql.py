@@ -7,7 +7,7 @@ of file and row the generator makes.
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck, table_dir
+from table_checks import assert_same_rows, duck, table_dir
 
 from gatehouse import jobs
 from gatehouse.operators import audit_sql, classify_sql, golden_sql, validate_sql

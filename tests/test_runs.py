@@ -6,7 +6,7 @@ import collections
 import datetime as dt
 
 import pytest
-from conftest import rows_of_spark, table_dir
+from table_checks import rows_of_spark, table_dir
 from pyspark.sql import functions as F
 
 from gatehouse.operators import audit, classify as cls, golden as gld
@@ -137,8 +137,9 @@ def _made_up_inbox(spark, with_long_room):
 
 def test_refused_promotion_then_retry_without_the_file_equals_a_clean_run(spark, tables):
     store = new_store(spark, tables, "refused")
-    with pytest.raises(gld.ConstraintViolation, match="t-3"):
+    with pytest.raises(gld.ConstraintViolation) as refusal:
         plan.load_run(store, _made_up_inbox(spark, True), AS_OF)
+    assert [tuple(r) for r in spark.read.parquet(refusal.value.path).collect()] == [("t-3", "room_id too long")]
     # The refused run is invisible: golden and history are as before it.
     assert rows_of_spark(store.golden()) == rows_of_spark(tables.golden_readings)
     assert rows_of_spark(store.history()) == rows_of_spark(tables.reading_history)

@@ -7,7 +7,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import rows_of_spark, table_dir
+from table_checks import rows_of_spark, table_dir
 from pyspark.sql import functions as F
 
 from gatehouse.operators.validate import validate
@@ -63,7 +63,7 @@ def gated(spark, tables):
 
 def test_streamed_manifest_equals_one_batch_route(gated, tables):
     verdicts = ib.judge_new_files(tables.inbox_files, ib.consumed_from_archive(tables.archive_listing))
-    expected = ib.route(tables.inbox_files, verdicts)
+    expected = ib.route(tables.inbox_files, verdicts).drop("reason")
     got = dl.manifest(gated)
     assert rows_of_spark(got) == rows_of_spark(expected)
     assert got.select("file_id").distinct().count() == tables.inbox_files.count()
@@ -93,9 +93,9 @@ def test_streamed_message_counts_equal_batch_counts(gated, tables):
 def test_a_finished_stream_restarted_reads_nothing_again(spark, tables):
     store = new_store(spark, tables, "stream-restart-test")
     landing, checkpoint = stream_in_two_parts(spark, tables, dl.GateBatch(store), max_files=5)
-    runs_before = store.committed_runs()
+    runs_before = store.log().count()
     dl.start(dl.read_deliveries(spark, landing, 5), dl.GateBatch(store), checkpoint).awaitTermination()
-    assert store.committed_runs() == runs_before
+    assert store.log().count() == runs_before
 
 
 def test_streamed_load_in_one_trigger_equals_one_load_run(spark, tables):
@@ -108,7 +108,7 @@ def test_streamed_load_in_one_trigger_equals_one_load_run(spark, tables):
 
     batch = new_store(spark, tables, "batch-load-test")
     as_of = tables.inbox_files.agg(F.max("delivered_at")).first()[0]
-    plan.load_run(batch, tables.inbox_files, as_of, run_id=dl.run_id_of_batch(0))
+    plan.load_run(batch, tables.inbox_files, as_of)
     assert rows_of_spark(streamed.golden()) == rows_of_spark(batch.golden())
     assert rows_of_spark(streamed.history()) == rows_of_spark(batch.history())
 
