@@ -73,10 +73,11 @@ class RunStore:
         name = attempt.name if isinstance(attempt, Attempt) else attempt
         return f"{self.root}/{table}" + (f"/attempt={name}" if name else "")
 
-    def _read(self, path: str) -> DataFrame | None:
+    def _read(self, path: str, schema: str | None = None) -> DataFrame | None:
         """The table at ``path``, or None if there is no such folder; any other fault is raised."""
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
         try:
-            return as_ntz(self.spark.read.parquet(path))
+            return as_ntz(reader.parquet(path))
         except AnalysisException as fault:
             if fault.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -85,7 +86,7 @@ class RunStore:
     def write(self, df: DataFrame, table: str, attempt: Attempt) -> DataFrame:
         """Store what an attempt made for ``table`` and return it read back."""
         df.write.parquet(self.path(table, attempt))
-        return self.read(table, attempt)
+        return self.spark.read.schema(df.schema).parquet(self.path(table, attempt))
 
     def read(self, table: str, attempt: Attempt) -> DataFrame:
         """What an attempt wrote, committed or not."""
@@ -93,13 +94,15 @@ class RunStore:
 
     # -- the log of runs -----------------------------------------------------------------
     def log(self) -> DataFrame:
-        found = self._read(self.path("runs"))
+        found = self._read(self.path("runs"), LOG)
         return self.spark.createDataFrame([], LOG) if found is None else found
 
     def _add(self, run_id: str | None, place: int | None, attempt: str | None, closes: int) -> None:
         event = (self.log().agg(F.max("event")).first()[0] or 0) + 1
-        row = self.spark.createDataFrame([(event, run_id, place, attempt, closes)], LOG)
-        row.coalesce(1).write.mode("append").parquet(self.path("runs"))
+        row = self.spark.range(0, 1, 1, 1).select(F.lit(event).cast("long").alias("event"), F.lit(run_id).cast("string").alias("run_id"),
+                                                  F.lit(place).cast("long").alias("place"), F.lit(attempt).cast("string").alias("attempt"),
+                                                  F.lit(closes).cast("long").alias("closes"))
+        row.write.mode("append").parquet(self.path("runs"))
 
     def begin(self, run_id: str) -> Attempt:
         """A new attempt at a run; a repeated run keeps its place."""
