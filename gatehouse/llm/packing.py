@@ -21,11 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.llm.shared import ROWS_PER_BUCKET, running_sum, settled, table
+from gatehouse.llm.shared import ROWS_PER_BUCKET, running_sum, send_fewer_texts, settled, table
 
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 500_000
 MARKS = ".,;:!?#$%&*"
 # Byte-level models spell a byte that is no visible Latin-1 character as a letter from U+0100 on.
 UNSEEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -103,6 +103,7 @@ def cut_documents(
             if rows:
                 yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
+    send_fewer_texts(documents)
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.llm.shared import table
+from gatehouse.llm.shared import send_fewer_texts, table
 
 PAIRS = 4096
 LATENT = 32
@@ -73,6 +73,7 @@ def fit(documents: DataFrame, labels: DataFrame) -> Voters | None:
 
     ``labels`` has doc_id and label (0 or 1); rows with a null are left out. None if none is left.
     """
+    send_fewer_texts(documents)
     labels = labels.select("doc_id", F.col("label").cast("double").alias("label")).na.drop().dropDuplicates(["doc_id"])
     drawn = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
     found = (

@@ -58,11 +58,16 @@ def share(value: Column, pattern: str) -> Column:
     return 1 - F.length(F.regexp_replace(value, pattern, "")) / F.greatest(F.length(value), F.lit(1))
 
 
+def overlapping(text: Column | str, size: int) -> Column:
+    """All stretches of ``size`` characters, in one pass over the text."""
+    return F.regexp_extract_all(text, F.lit(f"(?=({'.' * size}))"), F.lit(1))
+
+
 def with_features(found: DataFrame, parts: list[str], pairs: dict[str, float]) -> DataFrame:
     """Add what the forest judges by. ``parts`` are frequent parts of words, ``pairs`` frequent neighbouring letters."""
     value, lower = F.col("value"), F.lower("value")
     usual = F.create_map(*(F.lit(x) for item in (pairs or {"th": 1.0}).items() for x in item))
-    letters = F.transform(F.sequence(F.lit(1), F.greatest(F.length(value) - 1, F.lit(1))), lambda n: F.coalesce(usual[F.substring(lower, n, 2)], F.lit(0.0)))
+    letters = F.transform(overlapping(lower, 2), lambda pair: F.coalesce(usual[pair], F.lit(0.0)))
     return found.withColumns({
         "length": F.length(value).cast("double"),
         "digits": share(value, "[0-9]"),
@@ -88,15 +93,14 @@ def rule_label() -> Column:
     )
 
 
-def frequent_letters(documents: DataFrame, share_of_rows: float) -> tuple[list[str], dict[str, float]]:
-    """The most frequent four-letter parts and letter pairs of words, from a share of the documents."""
-    some = documents.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(share_of_rows * 1_000_000))
-    words = some.select(F.explode(F.regexp_extract_all(F.lower(F.substring("text", 1, 4000)), F.lit("[a-z]{4,}"), 0)).alias("word"))
+def frequent_letters(documents: DataFrame) -> tuple[list[str], dict[str, float]]:
+    """The most frequent four-letter parts and letter pairs of the words of all documents."""
+    words = documents.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{4,}"), F.lit(0))).alias("word"))
+    words = settled(words.groupBy("word").agg(F.count("*").alias("times")))
 
     def counted(size: int, many: int) -> list:
-        parts = words.select(F.explode(F.transform(
-            F.sequence(F.lit(1), F.length("word") - size + 1), lambda n: F.substring("word", n, size))).alias("part"))
-        return parts.groupBy("part").agg(F.count("*").alias("many")).orderBy(F.desc("many"), "part").limit(many).collect()
+        parts = words.select(F.explode(overlapping("word", size)).alias("part"), "times")
+        return parts.groupBy("part").agg(F.sum("times").alias("many")).orderBy(F.desc("many"), "part").limit(many).collect()
 
     pairs = counted(2, 200)
     return [r["part"] for r in counted(4, DICTIONARY)], {r["part"]: (r["many"] / pairs[0]["many"]) ** 0.5 for r in pairs}
@@ -117,8 +121,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     rules find no secret, or nothing else, to learn from, their own labels decide.
     """
     documents = documents.select("doc_id", "text")
-    many = documents.count()
-    found = with_features(candidates(documents), *frequent_letters(documents, min(1.0, 2_000 / max(many, 1))))
+    found = with_features(candidates(documents), *frequent_letters(documents))
     found = settled(found.withColumn("label", rule_label()).drop("before", "after"))
     labelled = found.where("label IS NOT NULL")
     # As many of either kind, so that the rare secrets shape the forest too.

@@ -11,6 +11,7 @@ from gatehouse.session import shared_root
 WORD = r"[^\x20\x09-\x0D]+"
 
 ROWS_PER_BUCKET = 1_000
+TEXTS_AT_ONCE = 1_000
 
 
 def table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
@@ -18,6 +19,14 @@ def table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> Dat
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").select(*columns)
 
 
+def send_fewer_texts(documents: DataFrame) -> None:
+    """Let Python workers get at most ``TEXTS_AT_ONCE`` rows at a time for the rest of the session, as whole
+    texts are long."""
+    conf, name = documents.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= TEXTS_AT_ONCE:
+        conf.set(name, str(TEXTS_AT_ONCE))
+
+
 def settled(df: DataFrame) -> DataFrame:
     """The rows written once to the shared checkpoint folder, so that no later step, retry or
     lost executor computes them again."""

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.llm.components import stars
-from gatehouse.llm.shared import settled, table
+from gatehouse.llm.shared import send_fewer_texts, settled, table
 
 SHINGLE_WORDS = 3
 MOST_BITS = 2
@@ -56,6 +56,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
             marks = np.array([fingerprint(t.as_py(), shingle_words) for t in batch["text"]], np.uint64)
             yield pa.record_batch([batch["doc_id"], pa.array(marks.view(np.int64))], ["doc_id", "fingerprint"])
 
+    send_fewer_texts(documents)
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(mark, "doc_id long, fingerprint long")
 
 
