@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from gatehouse.contract import READINGS
 from gatehouse.functions.decimals import to_decimal
 from gatehouse.functions.timestamps import parse_timestamp_strict, try_parse_timestamp
-from gatehouse.operators import audit, classify as cls, golden as gld, inbox_reports, validate as val
-from gatehouse.operators.validate import BATCH_COLUMNS, PROCESSING
-from gatehouse.plans import load_run as plan
+from gatehouse.operators import audit, classify as cls, golden as gld, inbox_reports, validate as val, versions
+from gatehouse.operators.validate import BATCH_COLUMNS, PROCESSED, PROCESSING
+from gatehouse.plans import load_run as plan, recover
 from gatehouse.session import configure, new_store_root
 from gatehouse.sources import inbox as ib
 from gatehouse.sources.layers import RunStore, run_id_for
@@ -30,6 +30,8 @@ from gatehouse.sources.tables import Tables
 STAGED_BATCH_CLOCK = dt.datetime(2024, 2, 1)
 # The clock of a run over the inbox's deliveries (which span February 2024).
 INBOX_RUN_CLOCK = dt.datetime(2024, 3, 2)
+# The clock of a run over deliveries that hold values too long for golden.
+OVERLONG_RUN_CLOCK = dt.datetime(2024, 3, 4)
 
 STAGED_TEXT_COLUMNS = ("id", "room_id", "noted_date", "temp", "out_or_in", "source_file_name")
 
@@ -303,6 +305,48 @@ def replay_daily_runs(spark, tables_dir):
     return plan.replay_daily_runs(_store(spark, t, "replay"), t.inbox_files)
 
 
+def promotion_refused_retry(spark, tables_dir, as_of=OVERLONG_RUN_CLOCK):
+    """A run that golden's constraints refuse is repeated with the refused rows set aside."""
+    t = _tables(spark, tables_dir)
+    store = _store(spark, t, "refused")
+    try:
+        plan.load_run(store, t.overlong_deliveries, as_of)
+    except gld.ConstraintViolation:
+        plan.load_run(store, t.overlong_deliveries, as_of, set_refused_aside=True)
+    return store.golden()
+
+
+def strict_load_run(spark, tables_dir, as_of=INBOX_RUN_CLOCK):
+    """A run that fails if any reading is no number; returns the report of all such rows."""
+    t = _tables(spark, tables_dir)
+    store = _store(spark, t, "strict")
+    try:
+        plan.load_run(store, t.inbox_files, as_of, strict=True)
+    except plan.BadReadings as failure:
+        return spark.read.parquet(failure.path)
+    return store.committed("bad_readings").select("source_file_name", "id", "temp")
+
+
+# ---- golden and history from one another -----------------------------------------------------------
+def rebuild_golden_from_history(spark, tables_dir):
+    """Returns golden as the history gives it; processed rows it could not take are stored as a table of their own."""
+    history = _tables(spark, tables_dir).reading_history
+    versions.unusable_rows(history, PROCESSED).write.parquet(f"{new_store_root(spark, 'rebuild')}/unusable")
+    return versions.rebuild_golden(history)
+
+
+def reading_versions(spark, tables_dir):
+    return versions.reading_versions(_tables(spark, tables_dir).reading_history)
+
+
+def recover_stopped_runs(spark, tables_dir, as_of=STAGED_BATCH_CLOCK):
+    return recover.recover_stopped_runs(_store(spark, _tables(spark, tables_dir), "recover"), as_of)
+
+
+def room_daily_climate(spark, tables_dir):
+    return audit.room_daily_climate(_tables(spark, tables_dir).golden_readings)
+
+
 # ---- inbox ------------------------------------------------------------------------------------
 def _verdicts(t: Tables) -> DataFrame:
     return ib.judge_new_files(t.inbox_files, ib.consumed_from_archive(t.archive_listing))

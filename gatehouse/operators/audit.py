@@ -183,6 +183,18 @@ def room_error_rates(batch: DataFrame) -> DataFrame:
     )
 
 
+def room_daily_climate(golden: DataFrame) -> DataFrame:
+    """Per room and day: readings, lowest and highest temp, and the mean indoors and outdoors."""
+
+    def mean(place: str):
+        there = F.when(F.col("out_or_in") == place, F.col("temp"))
+        return F.try_divide(F.sum(there).cast("double"), F.count(there))
+
+    return golden.groupBy("room_id", F.to_date("noted_date").alias("reading_date")).agg(
+        F.count("*").alias("readings"), F.min("temp").alias("min_temp"), F.max("temp").alias("max_temp"),
+        mean("In").alias("indoor_avg"), mean("Out").alias("outdoor_avg"))
+
+
 def file_quality_scorecard(classified: DataFrame) -> DataFrame:
     status = F.col("load_status")
     return classified.groupBy("source_file_name").agg(

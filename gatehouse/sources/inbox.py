@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.contract import READINGS, DatasetContract
@@ -65,6 +65,17 @@ def eligible(contract: DatasetContract = READINGS) -> Column:
     )
 
 
+def read_folder(spark: SparkSession, folder: str, contract: DatasetContract = READINGS) -> DataFrame:
+    """The files that lie directly in a folder, as deliveries: rows like those of the inbox table."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{contract.file_suffix}").load(folder)
+    changed = F.col("modificationTime").cast("timestamp_ntz")
+    return files.select(
+        F.xxhash64("path").alias("file_id"), F.element_at(F.split("path", "/"), -1).alias("file_name"),
+        changed.alias("delivered_at"), changed.alias("modified_at"), F.col("length").alias("byte_size"),
+        F.col("content").alias("body"),
+    )
+
+
 def discover(inbox: DataFrame, contract: DatasetContract = READINGS) -> DataFrame:
     return inbox.select("file_id", "file_name", eligible(contract).alias("eligible"))
 

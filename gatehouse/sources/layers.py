@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 from gatehouse.operators.audit import HISTORY_COLUMNS
 from gatehouse.operators.golden import GOLDEN_COLUMNS
+from gatehouse.operators.validate import PROCESSED
+from gatehouse.operators.versions import PENDING, fits_golden
 from gatehouse.sources.tables import as_ntz
 
 # event: counts up. place: the run's place in the sequence of runs (from 1).
@@ -162,14 +164,22 @@ class RunStore:
         return self.golden()
 
     def history(self, before: int | None = None) -> DataFrame:
-        """All committed history. A run's rows stay open until that run is closed."""
+        """All committed history. A run's rows stay open until that run is closed.
+
+        A recovery finishes the pending rows of the runs before it, so these read as processed from then on.
+        """
         closed = self.log().agg(F.max("closes")).first()[0]
         closed = -1 if closed is None else closed
-        base = self.base_history.withColumn("current_run", F.col("current_run") & F.lit(closed < 0))
+        rows = self.base_history.withColumns({"current_run": F.col("current_run") & F.lit(closed < 0), "place": F.lit(0)})
         stored = self.committed("history", before)
-        if stored is None:
-            return base
-        return base.unionByName(stored.withColumn("current_run", F.col("place") > closed).select(*HISTORY_COLUMNS))
+        if stored is not None:
+            rows = rows.unionByName(stored.withColumn("current_run", F.col("place") > closed).select(*HISTORY_COLUMNS, "place"))
+        recovered = self.committed("recoveries", before)
+        if recovered is not None:
+            last = recovered.agg(F.max("place")).first()[0] or 0
+            finished = F.col("load_status").isin(*PENDING) & (F.col("place") < last) & fits_golden()
+            rows = rows.withColumn("load_status", F.when(finished, PROCESSED).otherwise(F.col("load_status")))
+        return rows.select(*HISTORY_COLUMNS)
 
     def rejection_log(self, before: int | None = None) -> DataFrame:
         logged = self.committed("rejections", before)

@@ -12,6 +12,7 @@ from pyspark.sql.types import TimestampType
 
 TABLES = (
     "inbox_files",
+    "overlong_deliveries",
     "staged_readings",
     "golden_readings",
     "reading_history",
