@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 
 from gatehouse.llm.shared import table
 
+GNU = (("gpl", "general"), ("lgpl", "lesser general"), ("agpl", "affero general"))
+CREATIVE_COMMONS = (
+    ("cc-by", "attribution"), ("cc-by-sa", "attribution sharealike"), ("cc-by-nc", "attribution noncommercial"),
+    ("cc-by-nd", "attribution noderivatives"), ("cc-by-nc-sa", "attribution noncommercial sharealike"),
+    ("cc-by-nc-nd", "attribution noncommercial noderivatives"),
+)
+GNU_GRANT = "you can redistribute it and or modify it under the terms of the gnu {} public license as published by the free software foundation"
+OR_LATER = "either version # of the license or at your option any later version"
 # Identifier and wording, normalised: lower case, one blank between words, no marks. "#" stands for any version number.
+# A colon or semicolon ends a sentence too, so a notice with one inside is listed in its parts.
 SENTENCES = (
     ("mit-grant", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions"),
     ("mit-notice", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
@@ -28,25 +37,28 @@ SENTENCES = (
     ("bsd-binary", "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution"),
     ("bsd-names", "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
     ("apache-name", "licensed under the apache license version #"),
+    ("apache-name", "licensed under the apache license version # the license"),
     ("apache-terms", "you may not use this file except in compliance with the license"),
+    ("apache-warranty", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied"),
     ("mit-name", "released under the mit license"),
     ("mit-name", "licensed under the mit license"),
     ("bsd-name", "released under the bsd license"),
     ("bsd-name", "licensed under the bsd license"),
     ("gpl-name", "this work is licensed under the gnu general public license version #"),
     ("gpl-name", "licensed under the gnu general public license version #"),
-    ("gpl-grant", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version # of the license or at your option any later version"),
-    ("gpl-warranty", "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose"),
+    *((f"{name}-grant", f"{GNU_GRANT.format(kind)} {OR_LATER}") for name, kind in GNU),
+    *((f"{name}-terms", GNU_GRANT.format(kind)) for name, kind in GNU),
+    *((f"{name}-name", f"{GNU_GRANT.format(kind)} version #{end}") for name, kind in GNU for end in ("", " of the license")),
+    ("or-later", OR_LATER),
+    ("this-version", "version # of the license"),
+    *(("gnu-warranty", f"this {work} is distributed in the hope that it will be useful but without any warranty") for work in ("program", "library")),
+    ("gnu-fitness", "without even the implied warranty of merchantability or fitness for a particular purpose"),
     ("lgpl-name", "licensed under the gnu lesser general public license version #"),
     ("agpl-name", "licensed under the gnu affero general public license version #"),
     ("mpl-name", "this source code form is subject to the terms of the mozilla public license v #"),
-    ("cc-by", "licensed under cc by #"),
-    ("cc-by-sa", "licensed under cc by sa #"),
-    ("cc-by-nc", "licensed under cc by nc #"),
-    ("cc-by-nd", "licensed under cc by nd #"),
-    ("cc-by-nc-sa", "licensed under cc by nc sa #"),
-    ("cc-by-nc-nd", "licensed under cc by nc nd #"),
-    ("cc-by", "this work is licensed under a creative commons attribution # international license"),
+    *((name, f"{start}licensed under {name.replace('-', ' ')} #") for name, _ in CREATIVE_COMMONS for start in ("", "this work is ")),
+    *((name, f"this work is licensed under {article} creative commons {kind} # international license")
+      for name, kind in CREATIVE_COMMONS for article in ("a", "the")),
     ("public-domain", "this is free and unencumbered software released into the public domain"),
 )
 # Licence and the sentences that make it, in order of preference. A version follows the name with a hyphen.
@@ -57,15 +69,14 @@ RULES = (
     ("MIT", ("mit-grant", "mit-notice")),
     ("ISC", ("isc-grant", "as-is")),
     ("ISC", ("isc-grant",)),
-    ("GPL-or-later", ("gpl-grant", "gpl-warranty")),
-    ("GPL-or-later", ("gpl-grant",)),
+    *((f"{name.upper()}{later}", (*start, *rest)) for rest in (("gnu-warranty", "gnu-fitness"), ()) for name, _ in GNU
+      for later, start in (("-or-later", (f"{name}-grant",)), ("-or-later", (f"{name}-terms", "or-later")),
+                           ("", (f"{name}-terms", "this-version")), ("", (f"{name}-name",)))),
+    ("Apache", ("apache-name", "apache-terms", "apache-warranty")),
     ("Apache", ("apache-name", "apache-terms")),
     ("Apache", ("apache-name",)),
     ("MIT", ("mit-name",)),
     ("BSD", ("bsd-name",)),
-    ("GPL", ("gpl-name",)),
-    ("LGPL", ("lgpl-name",)),
-    ("AGPL", ("agpl-name",)),
     ("MPL", ("mpl-name",)),
     ("CC-BY", ("cc-by",)),
     ("CC-BY-SA", ("cc-by-sa",)),
@@ -80,17 +91,19 @@ KNOWN = {wording: name for name, wording in SENTENCES}
 # Every known sentence has one of these; so has a statement worth reporting.
 TELLING = re.compile(r"licen[cs]e|permi(?:ssion|tted)|redistribut|neither the name|copyright notice|warranty|public domain|under cc", re.I)
 STATEMENT = re.compile(r"\b(?:licensed|released|distributed|available) under\b.*\blicense\b")
-END = re.compile(r"[.:;!?]+(?=\s|$)|\n\s*\n")
+END = re.compile(r"(?<!\sv)[.:;!?]+(?=\s|$)|\n[^\w\n]*(?:(?:dnl|rem)[^\w\n]*)?\n", re.I)  # "v. 2.0" goes on
+COMMENT = re.compile(r"^[^\w\n]*#[^\w\n]*(?=\w)|[ \t]{2,}#+[ \t]*$|^\s*(?:dnl|rem)\s", re.M | re.I)
 NUMBER = re.compile(r"\b\d+(?:\.\d+)*\b")
 
 
 def normalise(sentence: str) -> str:
-    """The wording in lower case, without marks, and with "#" for numbers."""
-    return " ".join(re.findall(r"[^\W_]+|#", NUMBER.sub("#", sentence.lower().replace("licence", "license"))))
+    """The wording in lower case, without marks (those of comments too), and with "#" for numbers."""
+    wording = COMMENT.sub(" ", sentence).lower().replace("licence", "license")
+    return " ".join(re.findall(r"[^\W_]+|#", NUMBER.sub("#", wording)))
 
 
 def telling_sentences(text: str) -> Iterator[tuple[int, int]]:
-    """Where sentences stand that may concern licences; one ends at a mark before a blank, or at an empty line."""
+    """Where sentences stand that may concern licences; one ends at a mark before a blank, or at a line without words."""
     start = 0
     for end in (*(m.end() for m in END.finditer(text)), len(text)):
         if TELLING.search(text, start, end):

@@ -21,6 +21,85 @@ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLI
 LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.
 """
 
+GPL_WARRANTY = """
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+"""
+GPL_3 = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+""" + GPL_WARRANTY + """
+You should have received a copy of the GNU General Public License
+along with this program.  If not, see <https://www.gnu.org/licenses/>.
+"""
+GPL_2 = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.
+""" + GPL_WARRANTY
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+APACHE = """Copyright 2020 Somebody
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License.
+"""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES
+WITH REGARD TO THIS SOFTWARE.
+"""
+BSD_2 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_3 = BSD_2 + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+CC = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+
+
+@pytest.mark.parametrize("mark", ["", "# ", " * ", "// ", "dnl "])
+@pytest.mark.parametrize("notice, want", [
+    (MIT, ("MIT", "")), (ISC, ("ISC", "")), (BSD_2, ("BSD-2-Clause", "")), (BSD_3, ("BSD-3-Clause", "")),
+    (APACHE, ("Apache", "2.0")), (MPL, ("MPL", "2.0")), (GPL_3, ("GPL-or-later", "3")), (GPL_2, ("GPL-or-later", "2")),
+    (GPL_2.replace("; either version 2 of the License, or\n(at your option) any later version", "; version 2 of the License"), ("GPL", "2")),
+    (GPL_2.replace("GNU General", "GNU Lesser General").replace("program", "library").replace("2", "2.1"), ("LGPL-or-later", "2.1")),
+    (GPL_3.replace("GNU General", "GNU Affero General"), ("AGPL-or-later", "3")),
+    (CC.format(""), ("CC-BY", "4.0")), (CC.format("-ShareAlike"), ("CC-BY-SA", "4.0")),
+    (CC.format("-NonCommercial"), ("CC-BY-NC", "4.0")), (CC.format("-NoDerivatives"), ("CC-BY-ND", "4.0")),
+    (CC.format("-NonCommercial-ShareAlike"), ("CC-BY-NC-SA", "4.0")),
+    (CC.format("-NonCommercial-NoDerivatives"), ("CC-BY-NC-ND", "4.0")),
+    ("This is free and unencumbered software released into the public domain.", ("Unlicense", "")),
+])
+def test_original_notices(notice, want, mark):
+    text = "".join((mark + line).rstrip() + "\n" for line in notice.splitlines())
+    assert [found[:2] for found in licences.recognise(text)] == [want]
+
 
 @pytest.mark.parametrize("text, want", [
     (MIT, [("MIT", "")]),
