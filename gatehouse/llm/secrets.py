@@ -1,6 +1,6 @@
 """Find passwords, tokens and keys in texts, with a random forest that removes false finds.
 
-Long words that are no ordinary words are candidates. Rules that seldom err label some of them: known
+Long runs of letters and digits that are no ordinary words are candidates, as many as a word has. Rules that seldom err label some of them: known
 key formats and values assigned to a credential's name are secrets; numbers, addresses and
 words are not. A forest trained on a bounded sample of these findings
 then judges every candidate by its length, its character transitions, how much of it a dictionary covers, the path it
@@ -19,38 +19,43 @@ from pyspark.sql import functions as F
 
 from gatehouse.llm.shared import settled, table
 
-LEAST_LENGTH = 16
 FINDINGS = 20_000  # labelled findings to train on, at most
 DICTIONARY = 300  # frequent parts of words
 SURE = 0.5
 MASK = "[secret]"
 
-VALUE = r"[A-Za-z0-9+/_\-]{12,}={0,2}"
+# A name in front of its value is no value itself.
+NAME = r"""(?![A-Za-z_\-]+\d{0,2}\\?["']?[=:](?=["']?[^\s"'=,;&)}\]]))"""
+WEB_TOKEN = r"eyJ[A-Za-z0-9_\-]{8,}(?:\.[A-Za-z0-9_\-]+){2,4}"
+VALUE = rf"(?<![A-Za-z0-9+/_\-])(?:{WEB_TOKEN}|{NAME}[A-Za-z0-9+/_\-]{{12,}}={{0,2}})"
 CREDENTIAL = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|private.?key|credential|bearer|auth)"
+# At the end of the text before a value; such a value may have slashes and is still no path.
+ASSIGNED = CREDENTIAL + r"""[\w.\-]*\\?["']?\s*[=:]+>?\s*\\?["']?$"""
+PATH = r"^[~.]*/|://|\.[A-Za-z]{2,4}$|^www"
 DIGEST = r"(?i)(sha-?\d*|md5|digest|checksum|commit|revision|uuid|etag)"
 # Formats that providers give their keys.
-KEY_FORMATS = r"^(AKIA[0-9A-Z]{16}|ASIA[0-9A-Z]{16}|gh[opsu]_[A-Za-z0-9]{36}|xox[abp]-[0-9A-Za-z-]{20,}|sk_live_[0-9A-Za-z]{20,}|AIza[0-9A-Za-z_-]{35})$"
+KEY_FORMATS = rf"^({WEB_TOKEN}|AKIA[0-9A-Z]{{16}}|ASIA[0-9A-Z]{{16}}|gh[opsu]_[A-Za-z0-9]{{36}}|xox[abp]-[0-9A-Za-z-]{{20,}}|sk_live_[0-9A-Za-z]{{20,}}|AIza[0-9A-Za-z_-]{{35}})$"
 
 FEATURES = ("length", "digits", "capitals", "changes", "usual", "covered", "path", "named", "digest", "hex")
 
 
 def candidates(documents: DataFrame) -> DataFrame:
-    """(doc_id, word, value, before, after) of each long word that is not plainly an ordinary one.
+    """(doc_id, word, value, before, after) of each value that is not plainly an ordinary word.
 
-    ``before`` ends in the words before it, ``after`` is the next one.
+    ``word`` is the value with what touches it, ``before`` ends in the text before the value, ``after`` is the next word.
     """
-    # Cut in front of long words: each part begins with one and ends with the words before the next.
-    parts = F.split(F.concat(F.lit(" "), "text"), rf"\s+(?=\S{{{LEAST_LENGTH}}})")
+    # Marks enclose each value; cut at the first one, each part begins with a value and ends with the text before the next.
+    parts = F.split(F.regexp_replace("text", VALUE, "\x01$0\x02"), "\x01")
     told = documents.select("doc_id", F.transform(parts, lambda part: F.struct(
-        F.regexp_extract(part, r"^\S+", 0).alias("word"), F.regexp_extract(part, r"^\S+\s+(\S+)", 1).alias("after"),
-        F.substring(part, -48, 48).alias("end"))).alias("parts"))
-    words = told.where(F.size("parts") > 1).select("doc_id", F.explode(F.arrays_zip(
-        F.expr("slice(parts, 2, size(parts) - 1)").alias("at"),
+        F.regexp_extract(part, "^([^\x02]+)\x02", 1).alias("value"), F.regexp_extract(part, r"^[^\x02]+\x02(\S{0,64})", 1).alias("behind"),
+        F.regexp_extract(part, r"^[^\x02]+\x02\S*\s+(\S{1,64})", 1).alias("after"),
+        F.translate(F.substring(part, -160, 160), "\x02", "").alias("end"))).alias("parts"))
+    pairs = told.select("doc_id", F.explode(F.arrays_zip(
+        F.expr("slice(parts, 2, size(parts))").alias("at"),
         F.expr("slice(parts, 1, size(parts) - 1)").alias("previous"))).alias("pair"))
-    words = words.select("doc_id", "pair.at.word", F.regexp_extract("pair.at.word", VALUE, 0).alias("value"),
-                         F.concat("pair.previous.end", F.lit(" "), F.regexp_extract("pair.at.word", r"^(.*?)[=:]", 1)).alias("before"),
-                         "pair.at.after")
-    return words.where((F.col("value") != "") & ~F.col("value").rlike("^[A-Za-z]?[a-z]+$"))
+    found = pairs.select("doc_id", F.concat(F.regexp_extract("pair.previous.end", r"\S*$", 0), "pair.at.value", "pair.at.behind").alias("word"),
+                         "pair.at.value", F.substring("pair.previous.end", -48, 48).alias("before"), "pair.at.after")
+    return found.where((F.col("value") != "") & ~F.col("value").rlike("^[A-Za-z]?[a-z]+$"))
 
 
 def share(value: Column, pattern: str) -> Column:
@@ -66,6 +71,9 @@ def overlapping(text: Column | str, size: int) -> Column:
 def with_features(found: DataFrame, parts: list[str], pairs: dict[str, float]) -> DataFrame:
     """Add what the forest judges by. ``parts`` are frequent parts of words, ``pairs`` frequent neighbouring letters."""
     value, lower = F.col("value"), F.lower("value")
+    # Within a word, marks part a value from the names of others.
+    near = F.regexp_replace(F.substring("before", -24, 24), r"(?s)^.*[,;&{](?=\S)", "")
+    assigned = F.col("before").rlike(ASSIGNED)
     usual = F.create_map(*(F.lit(x) for item in (pairs or {"th": 1.0}).items() for x in item))
     letters = F.transform(overlapping(lower, 2), lambda pair: F.coalesce(usual[pair], F.lit(0.0)))
     return found.withColumns({
@@ -75,9 +83,9 @@ def with_features(found: DataFrame, parts: list[str], pairs: dict[str, float]) -
         "changes": F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+")) / F.length(value),
         "usual": F.aggregate(letters, F.lit(0.0), lambda total, x: total + x) / F.length(value),
         "covered": share(lower, "|".join(parts) or "the"),
-        "path": F.col("word").rlike(r"[/\\@]|\.\w{2,4}$|^www").cast("double"),
-        "named": F.substring("before", -24, 24).rlike(CREDENTIAL).cast("double"),
-        "digest": F.concat_ws(" ", F.substring("before", -24, 24), "after").rlike(DIGEST).cast("double"),
+        "path": F.when(assigned, value.rlike(PATH)).otherwise(F.col("word").rlike(r"[/\\@]|\.\w{2,4}$|^www")).cast("double"),
+        "named": (assigned | near.rlike(CREDENTIAL)).cast("double"),
+        "digest": F.concat_ws(" ", near, "after").rlike(DIGEST).cast("double"),
         "hex": value.rlike("^([0-9a-f]+|[0-9A-F]+)$").cast("double"),
     })
 

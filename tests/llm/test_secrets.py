@@ -54,3 +54,22 @@ def test_few_rows(spark):
     assert secrets.find_secrets(documents).count() == 0
     assert secrets.mask_secrets(documents).count() == 3
     assert secrets.mask_secrets(documents.limit(0)).count() == 0
+
+
+def test_every_value_of_a_word(spark):
+    """Names are long, words hold several values, and a web token has dots; all values are made up."""
+    random.seed(3)
+    hexes = ["".join(random.choices("0123456789abcdef", k=32)) for _ in range(6)]
+    slashed = "wJ4lrXUt7FEMI/K7MDENG/bPx2fiCY9EXAMPLE3K"
+    web = "eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiIxMjM0NTY3ODkwIn0.dBjftJeZ4CVPmB92K27uhbUJU1p1r8wW1gFWFOEjXk4"
+    texts = [
+        (f"AWS_SECRET_ACCESS_KEY={slashed} end", {slashed}), (f"aws_secret_access_key = {slashed}", {slashed}),
+        (f"access_token={hexes[0]}&client_secret={hexes[1]}", {hexes[0], hexes[1]}),
+        (f"https://example.com/a?access_token={hexes[4]}&client_secret={hexes[5]}", {hexes[4], hexes[5]}),
+        (f'{{"access_token":"{hexes[2]}","client_secret":"{hexes[3]}"}}', {hexes[2], hexes[3]}),
+        (f"Authorization: Bearer {web}", {web}),
+    ]
+    rows = [(n, text) for n, text, _ in made_up(2)] + [(1000 + n, text) for n, (text, _) in enumerate(texts)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = secrets.find_secrets(documents).where("doc_id >= 1000").collect()
+    assert sorted((r.doc_id, r.value) for r in found) == sorted((1000 + n, v) for n, (_, want) in enumerate(texts) for v in want)
