@@ -1,6 +1,7 @@
 """Find passwords, tokens and keys in texts, with a random forest that removes false finds.
 
-Long runs of letters and digits that are no ordinary words are candidates, as many as a word has. Rules that seldom err label some of them: known
+Long runs of letters and digits that are no ordinary words are candidates, as many as a word has,
+and so is whatever follows a credential's name, short or long. Rules that seldom err label some of them: known
 key formats and values assigned to a credential's name are secrets; numbers, addresses and
 words are not. A forest trained on a bounded sample of these findings
 then judges every candidate by its length, its character transitions, how much of it a dictionary covers, the path it
@@ -32,6 +33,16 @@ CREDENTIAL = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|
 # At the end of the text before a value; such a value may have slashes and is still no path.
 ASSIGNED = CREDENTIAL + r"""[\w.\-]*\\?["']?\s*[=:]+>?\s*\\?["']?$"""
 PATH = r"^[~.]*/|://|\.[A-Za-z]{2,4}$|^www"
+# A credential's name and what may stand between it and its value: a sign, or blanks as in "--password value".
+NAMED = (
+    r"(?i:pass(?:word|wd|phrase|code)|pwd|secret|token(?!s)|api.?key|access.?key|private.?key|credential|bearer|(?:pass|auth)(?![a-z]))"
+    r"""[\w.\-]{0,40}+\\?["']?(?:\s{0,9}[=:]{1,3}>?\s{0,9}(?:(?i:bearer|basic)\s+)?|\s{1,9}(?:is\s+)?(?![\w.\-]+\\?["']?\s?[=:]))\\?["']?"""
+)
+# Up to the closing quote; without quotes up to a blank, less the marks of the text around it, or up to the next name.
+GIVEN = (
+    r"""(?:(?<=")[^\s"]{4,}(?=")|(?<=')[^\s']{4,}(?=')|[^\s"'<>]{4,}?"""
+    r"""(?=[,;.)\]}\\]*(?:[\s"'<>]|$)|&[\w.\-]+=|[,;]\\?["']?[\w.\-]+\\?["']?[=:]))"""
+)
 DIGEST = r"(?i)(sha-?\d*|md5|digest|checksum|commit|revision|uuid|etag)"
 # Formats that providers give their keys.
 KEY_FORMATS = rf"^({WEB_TOKEN}|AKIA[0-9A-Z]{{16}}|ASIA[0-9A-Z]{{16}}|gh[opsu]_[A-Za-z0-9]{{36}}|xox[abp]-[0-9A-Za-z-]{{20,}}|sk_live_[0-9A-Za-z]{{20,}}|AIza[0-9A-Za-z_-]{{35}})$"
@@ -45,7 +56,7 @@ def candidates(documents: DataFrame) -> DataFrame:
     ``word`` is the value with what touches it, ``before`` ends in the text before the value, ``after`` is the next word.
     """
     # Marks enclose each value; cut at the first one, each part begins with a value and ends with the text before the next.
-    parts = F.split(F.regexp_replace("text", VALUE, "\x01$0\x02"), "\x01")
+    parts = F.split(F.regexp_replace("text", f"({NAMED})({GIVEN})|({VALUE})", "$1\x01$2$3\x02"), "\x01")
     told = documents.select("doc_id", F.transform(parts, lambda part: F.struct(
         F.regexp_extract(part, "^([^\x02]+)\x02", 1).alias("value"), F.regexp_extract(part, r"^[^\x02]+\x02(\S{0,64})", 1).alias("behind"),
         F.regexp_extract(part, r"^[^\x02]+\x02\S*\s+(\S{1,64})", 1).alias("after"),

@@ -73,3 +73,31 @@ def test_every_value_of_a_word(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     found = secrets.find_secrets(documents).where("doc_id >= 1000").collect()
     assert sorted((r.doc_id, r.value) for r in found) == sorted((1000 + n, v) for n, (_, want) in enumerate(texts) for v in want)
+
+
+@pytest.mark.parametrize("text, value", [
+    ("password=Xk7pQ2mW", "Xk7pQ2mW"), ('password = "Xk7pQ2mW9sLd"', "Xk7pQ2mW9sLd"), ("DB_PASSWORD: 'p@ss,W0rd!7'", "p@ss,W0rd!7"),
+    ("mysql --password Xk7pQ2mW -h", "Xk7pQ2mW"), ("the password is Xk7pQ2mW.", "Xk7pQ2mW"), ('{"pwd":"a8$Kq","id":7}', "a8$Kq"),
+    ("?user=me&password=Xk7pQ2mW&page=2", "Xk7pQ2mW"), ("a secret password", None), ("password: ", None), ("max_tokens=4096", None),
+])
+def test_short_candidates(spark, text, value):
+    """Passwords made up for the test, of any length and with marks."""
+    found = secrets.candidates(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [r.value for r in found] == ([value] if value else [])
+
+
+def test_short_passwords(spark):
+    """Passwords made up for the test are found and masked among ordinary settings."""
+    random.seed(4)
+    letters = "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789"
+    rows = [(n, text) for n, text, _ in made_up(5)]
+    want = {}
+    for n in range(1000, 1060):
+        want[n] = "".join(random.choices(letters, k=6)) + random.choice("23456789") + random.choice("23456789")
+        rows.append((n, random.choice(["password={}", 'password = "{}" end', "pwd: {}"]).format(want[n])))
+    rows += [(2000, "password = get_password()"), (2001, "the secret of the station"), (2002, "password: required")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.value for r in secrets.find_secrets(documents).where("doc_id >= 1000").collect()}
+    assert found == want
+    masked = secrets.mask_secrets(documents).where("doc_id BETWEEN 1000 AND 1999").collect()
+    assert len(masked) == 60 and all(secrets.MASK in r.text and want[r.doc_id] not in r.text for r in masked)
