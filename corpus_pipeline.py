@@ -45,9 +45,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all documents' tokens in training sequences: one row for each span of a document."""
-    pieces = packing.cut_documents(docs)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """Place all documents' tokens in training sequences: one row for each span of a document, with its token ids."""
+    return packing.pack_pieces(packing.cut_documents(docs))
 
 
 STAGES = [

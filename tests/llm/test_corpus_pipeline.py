@@ -62,6 +62,7 @@ def test_run(spark):
     spans = corpus_pipeline.run(spark, FOLDER)
     assert spans.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0
     assert spans.select("doc_id").distinct().count() > 300
+    assert spans.where("ids IS NULL OR length(ids) != 4 * length").count() == 0
 
 
 def test_no_documents(spark, documents):
