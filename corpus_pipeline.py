@@ -24,13 +24,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Of repeated rows one stays. A document without an id goes by a number made from its text, above all ids.
+    Of repeated rows one stays; different texts under one id both do. A document without an id goes by a number made from its text, above all ids.
     """
     nameless = F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
-    docs = docs.withColumn("document_key", F.coalesce(F.col("doc_id").cast("long"), nameless))
-    found = simhash.near_duplicates(docs.select(F.col("document_key").alias("doc_id"), "text"))
-    first = found.select(F.col("component_id").alias("document_key")).distinct()
-    return docs.join(first, "document_key", "left_semi").dropDuplicates(["document_key"]).drop("document_key")
+    docs = docs.withColumns({"document_key": F.coalesce(F.col("doc_id").cast("long"), nameless), "text_key": F.xxhash64("text")})
+    found = simhash.near_duplicates(docs.select(F.col("text_key").alias("doc_id"), "text"))
+    groups = found.select(F.col("doc_id").alias("text_key"), "component_id").distinct()
+    least = docs.groupBy("text_key").agg(F.min("document_key").alias("document_key")).join(groups, "text_key")
+    first = least.groupBy("component_id").agg(F.min(F.struct("document_key", "text_key")).alias("first")).select("first.*")
+    keys = ["document_key", "text_key"]
+    return docs.join(first, keys, "left_semi").dropDuplicates(keys).drop(*keys)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

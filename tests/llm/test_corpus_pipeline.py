@@ -42,6 +42,13 @@ def test_near_copies(spark, documents):
     assert kept.count(None) == 1  # the null text is a copy of the empty one
 
 
+def test_different_texts_under_one_id(spark):
+    one, other = (" ".join(f"{word}{n}" for n in range(60)) for word in ("sea", "hill"))
+    docs = spark.createDataFrame([(1, one), (1, other), (1, one), (2, other)], "doc_id long, text string")
+    kept = STAGES["SimHash near-dedup"](spark, docs, FOLDER).collect()
+    assert sorted(map(tuple, kept)) == [(1, other), (1, one)]
+
+
 def test_secrets(spark, documents):
     masked = STAGES["secret scans"](spark, documents, FOLDER)
     assert masked.columns == documents.columns and masked.count() == documents.count()
