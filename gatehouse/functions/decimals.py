@@ -11,13 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Zero with any exponent, or an exponent so far below zero that only a hundred thousand digits could outweigh it.
+# The cast alone would take neither.
+VANISHING_PATTERN = r"^\s*[+-]?(?:[0.]+[eE]|[0-9.]+[eE]-0*[1-9][0-9]{5})"
 NUMBER_PATTERN = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
 
 
 def to_decimal(text: Column | str, decimal_type: str = "decimal(5,2)") -> Column:
     text = F.col(text) if isinstance(text, str) else text
     trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return F.when(text.rlike(NUMBER_PATTERN), trimmed.try_cast(decimal_type)).cast(decimal_type)
+    value = F.when(text.rlike(VANISHING_PATTERN), F.lit("0")).otherwise(trimmed).try_cast(decimal_type)
+    return F.when(text.rlike(NUMBER_PATTERN), value).cast(decimal_type)
 
 
 def to_decimal_strict(text: Column | str, decimal_type: str = "decimal(5,2)") -> Column:

@@ -12,24 +12,30 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Groups: day, month, year, hour, minute. Any other text matches as a whole, with empty groups.
-NOTED_DATE_PATTERN = (
+# Groups: day, month, year, hour, minute.
+TIME_PATTERN = (
     r"(?s)^\s*(\d{1,2})[-/. ](\d{1,2})[-/. ](\d{1,4})"
-    r"(?:\s+(\d{1,2})(?:[:.](\d{1,2})(?:\D.*)?)?)?\s*$|^.*$"
+    r"(?:\s+(\d{1,2})(?:[:.](\d{1,2})(?:\D.*)?)?)?\s*$"
 )
+# Any other text matches as a whole, with empty groups.
+NOTED_DATE_PATTERN = TIME_PATTERN + "|^.*$"
 
 
 def try_parse_timestamp(text: Column | str) -> Column:
     """The timestamp a reading-time text denotes, or null when it denotes none."""
     text = F.col(text) if isinstance(text, str) else text
-    # One pass of the pattern; Spark computes the repeated expression once per row.
+
+    def whole(parts: Column) -> Column:
+        day, month, year, hour, minute = (F.get(parts, F.lit(n)).try_cast("int") for n in range(5))
+        parsed = F.try_make_timestamp_ntz(year, month, day, F.coalesce(hour, F.lit(0)), F.coalesce(minute, F.lit(0)), F.lit(0))
+        return F.when(year >= 1, parsed)
+
+    # The lambda binds the parts, so the pattern runs once a row and not once for each part.
     parts = F.split(F.regexp_replace(text, NOTED_DATE_PATTERN, "$1,$2,$3,$4,$5"), ",")
-    day, month, year, hour, minute = (F.get(parts, F.lit(n)).try_cast("int") for n in range(5))
-    parsed = F.try_make_timestamp_ntz(year, month, day, F.coalesce(hour, F.lit(0)), F.coalesce(minute, F.lit(0)), F.lit(0))
-    return F.when(year >= 1, parsed)
+    return F.get(F.transform(F.array(parts), whole), F.lit(0))
 
 
 def parse_timestamp_strict(text: Column | str) -> Column:
@@ -57,3 +63,17 @@ def batch_clock(as_of: dt.datetime | str | Column) -> Column:
 def to_load_date(ts: Column | str) -> Column:
     """The calendar day of a load or log time."""
     return F.to_date(F.col(ts) if isinstance(ts, str) else ts)
+
+
+# The same parse for SQL callers; the parts are bound once to ``p``.
+VALIDATE_TIMESTAMP_SQL = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION validate_timestamp(input STRING) RETURNS TIMESTAMP_NTZ
+RETURN transform(array(split(regexp_replace(input, r'{NOTED_DATE_PATTERN}', '$1,$2,$3,$4,$5'), ',')), p ->
+    CASE WHEN try_cast(get(p, 2) AS INT) >= 1 THEN try_make_timestamp_ntz(
+        try_cast(get(p, 2) AS INT), try_cast(get(p, 1) AS INT), try_cast(get(p, 0) AS INT),
+        coalesce(try_cast(get(p, 3) AS INT), 0), coalesce(try_cast(get(p, 4) AS INT), 0), 0) END)[0]"""
+
+
+def create_sql_function(spark: SparkSession) -> None:
+    """Let this session's SQL call ``validate_timestamp(text)``, which gives what ``try_parse_timestamp`` gives."""
+    spark.sql(VALIDATE_TIMESTAMP_SQL)

@@ -11,6 +11,7 @@ Clocks: the staged batch is judged at ``STAGED_BATCH_CLOCK`` and inbox runs at
 from __future__ import annotations
 
 import datetime as dt
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from gatehouse.operators import audit, classify as cls, golden as gld, inbox_rep
 from gatehouse.operators.validate import BATCH_COLUMNS, PROCESSED, PROCESSING
 from gatehouse.plans import load_run as plan, recover
 from gatehouse.session import configure, new_store_root
-from gatehouse.sources import inbox as ib
+from gatehouse.sources import inbox as ib, named
 from gatehouse.sources.layers import RunStore, run_id_for
 from gatehouse.sources.tables import Tables
 
@@ -231,9 +232,7 @@ def upsert_golden(spark, tables_dir, as_of=STAGED_BATCH_CLOCK):
     The previous table stays readable until the new one is complete.
     """
     t = _tables(spark, tables_dir)
-    store = _store(spark, t, "upsert")
-    plan.load_staged(store, t.staged_readings, as_of)
-    return store.fold_golden()
+    return plan.upsert_staged(_store(spark, t, "upsert"), t.staged_readings, as_of)
 
 
 def golden_change_log(spark, tables_dir, as_of=STAGED_BATCH_CLOCK):
@@ -273,6 +272,22 @@ def run_reconciliation(spark, tables_dir, as_of=STAGED_BATCH_CLOCK):
     return tagged.agg(*[F.count_if(F.col("part") == name).alias(name) for name in parts])
 
 
+# ---- named tables ----------------------------------------------------------------------------------
+def audit_named_layers(spark, tables_dir, prefix=None, as_of=STAGED_BATCH_CLOCK):
+    """Loads the staged batch through named tables and audits history by reading day in SQL.
+
+    Each folder gets a prefix of its own unless the caller names one, so several folders can be loaded in one session.
+    """
+    t = _tables(spark, tables_dir)
+    if prefix is None:
+        prefix = f"t{sha256(tables_dir.encode()).hexdigest()[:12]}_"
+    layers = named.NamedLayers(spark, prefix, new_store_root(spark, "named"))
+    layers.create({named.STAGING: t.staged_readings, named.PROCESSED: t.reading_history, named.GOLDEN: t.golden_readings,
+                   named.REJECTED: t.rejection_log})
+    layers.load_staged(as_of)
+    return layers.reading_days()
+
+
 # ---- history and runs --------------------------------------------------------------------------
 def append_history(spark, tables_dir, as_of=STAGED_BATCH_CLOCK):
     t = _tables(spark, tables_dir)

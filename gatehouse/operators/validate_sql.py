@@ -6,9 +6,8 @@ suite runs them in DuckDB and compares their rows with the Spark operators' outp
 share the ``VALIDATED`` common table expression, which states the nine ordered rules once.
 """
 
-# Day, month, year, and perhaps hour and minute; what follows a minute counts for nothing.
-DATE_TEXT = r"(?s)^\s*(\d\d?)[ ./-](\d\d?)[ ./-](\d\d?\d?\d?)(?:\s+(\d\d?)(?:[.:](\d\d?)(?:\D.*)?)?)?\s*$"
-NUMBER_TEXT = r"^\s*[-+]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][-+]?\d+)?\s*$"
+from gatehouse.functions.decimals import NUMBER_PATTERN, VANISHING_PATTERN
+from gatehouse.functions.timestamps import TIME_PATTERN
 
 BATCH_CLOCK_SQL = "TIMESTAMP '2024-02-01 00:00:00'"
 
@@ -17,14 +16,15 @@ BATCH_CLOCK_SQL = "TIMESTAMP '2024-02-01 00:00:00'"
 VALIDATED = f"""
 parsed AS (
     SELECT s.*,
-           regexp_extract(noted_date, '{DATE_TEXT}', ['d', 'mo', 'y', 'h', 'mi']) AS p,
-           CASE WHEN regexp_matches(temp, '{NUMBER_TEXT}')
-                THEN TRY_CAST(regexp_replace(temp, '^\\s+|\\s+$', '', 'g') AS DECIMAL(5, 2)) END AS temp_value
+           regexp_extract(noted_date, '{TIME_PATTERN}', ['d', 'mo', 'y', 'h', 'mi']) AS p,
+           CASE WHEN regexp_matches(temp, '{NUMBER_PATTERN}')
+                THEN CASE WHEN regexp_matches(temp, '{VANISHING_PATTERN}') THEN 0
+                          ELSE TRY_CAST(regexp_replace(temp, '^\\s+|\\s+$', '', 'g') AS DECIMAL(5, 2)) END END AS temp_value
     FROM staged_readings s
 ),
 typed AS (
     SELECT *,
-           CASE WHEN regexp_matches(noted_date, '{DATE_TEXT}')
+           CASE WHEN regexp_matches(noted_date, '{TIME_PATTERN}')
                  AND TRY_CAST(p.y AS BIGINT) >= 1
                  AND COALESCE(TRY_CAST(NULLIF(p.h, '') AS BIGINT), 0) < 24
                  AND COALESCE(TRY_CAST(NULLIF(p.mi, '') AS BIGINT), 0) < 60

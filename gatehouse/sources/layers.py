@@ -10,8 +10,11 @@ An attempt writes only to its own folders and becomes visible by its row in the
 once. Repeating a run makes a new attempt; until that commits, readers see the old one, and
 afterwards it stands in the old one's place. Runs follow one another in the order in which they first
 committed, whatever their clocks say. A run adds only the golden rows it changed; ``fold_golden``
-gathers them from time to time. The tables a store starts from are never rewritten.
-A store has one writer at a time.
+gathers them, which ``commit`` does after every ``FOLD_AFTER`` runs, so that a late run reads no more changes than an early one.
+The tables a store starts from are never rewritten.
+
+A store has one writer at a time. It reads the log, one short row for each run, when a run begins and then keeps it; to see
+what another writer has committed since, open the store anew.
 """
 
 from __future__ import annotations
@@ -20,8 +23,9 @@ import datetime as dt
 import uuid
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.operators.audit import HISTORY_COLUMNS
@@ -34,6 +38,17 @@ from gatehouse.sources.tables import as_ntz
 # closes: runs up to this place are closed from now on (-1: none, 0: the rows the store began with).
 # Rows without run_id close runs, or name a golden table folded up to ``place``.
 LOG = "event BIGINT, run_id STRING, place BIGINT, attempt STRING, closes BIGINT"
+FOLD_AFTER = 8
+
+
+class Event(NamedTuple):
+    """One row of the log."""
+
+    event: int
+    run_id: str | None
+    place: int | None
+    attempt: str | None
+    closes: int
 
 
 def run_id_for(as_of: dt.datetime | str) -> str:
@@ -69,6 +84,7 @@ class RunStore:
         self.base_history = history.select(*HISTORY_COLUMNS)
         self.base_rejections = rejection_log.select("file_name", "reason", "log_timestamp")
         self.archive_listing = archive_listing
+        self._log: list[Event] | None = None
 
     # -- folders -------------------------------------------------------------------------
     def path(self, table: str, attempt: Attempt | str | None = None) -> str:
@@ -90,75 +106,89 @@ class RunStore:
         df.write.parquet(self.path(table, attempt))
         return self.spark.read.schema(df.schema).parquet(self.path(table, attempt))
 
+    def write_counted(self, df: DataFrame, table: str, attempt: Attempt) -> int:
+        """Store what an attempt made for ``table``; return how many rows went by while they were written."""
+        seen = Observation()
+        self.write(df.observe(seen, F.count(F.lit(1)).alias("rows")), table, attempt)
+        return seen.get["rows"]
+
     def read(self, table: str, attempt: Attempt) -> DataFrame:
         """What an attempt wrote, committed or not."""
         return as_ntz(self.spark.read.parquet(self.path(table, attempt)))
 
     # -- the log of runs -----------------------------------------------------------------
-    def log(self) -> DataFrame:
-        found = self._read(self.path("runs"), LOG)
-        return self.spark.createDataFrame([], LOG) if found is None else found
+    def log(self) -> list[Event]:
+        if self._log is None:
+            found = self._read(self.path("runs"), LOG)
+            self._log = [] if found is None else sorted((Event(*row) for row in found.collect()), key=lambda e: e.event)
+        return self._log
 
     def _add(self, run_id: str | None, place: int | None, attempt: str | None, closes: int) -> None:
-        event = (self.log().agg(F.max("event")).first()[0] or 0) + 1
-        row = self.spark.range(0, 1, 1, 1).select(F.lit(event).cast("long").alias("event"), F.lit(run_id).cast("string").alias("run_id"),
-                                                  F.lit(place).cast("long").alias("place"), F.lit(attempt).cast("string").alias("attempt"),
-                                                  F.lit(closes).cast("long").alias("closes"))
+        event = Event(max((e.event for e in self.log()), default=0) + 1, run_id, place, attempt, closes)
+        row = self.spark.range(0, 1, 1, 1).select(*[F.lit(value).cast(kind).alias(name) for value, (name, kind) in
+                                                    zip(event, (column.split() for column in LOG.split(", ")))])
         row.write.mode("append").parquet(self.path("runs"))
+        self._log = [*self.log(), event]
+
+    def last_place(self) -> int:
+        return max((e.place for e in self.log() if e.place), default=0)
 
     def begin(self, run_id: str) -> Attempt:
         """A new attempt at a run; a repeated run keeps its place."""
-        places = self.log().where(F.col("run_id").isNotNull()).agg(
-            F.max(F.when(F.col("run_id") == run_id, F.col("place"))).alias("own"), F.max("place").alias("last")).first()
-        return Attempt(run_id, f"a{uuid.uuid4().hex}", places["own"] or (places["last"] or 0) + 1)
+        self._log = None
+        own = [e.place for e in self.log() if e.run_id == run_id]
+        return Attempt(run_id, f"a{uuid.uuid4().hex}", own[-1] if own else self.last_place() + 1)
 
     def commit(self, attempt: Attempt, close_earlier: bool = True) -> None:
         """Show the attempt to readers and, at the same moment, close the runs before it."""
         self._add(attempt.run_id, attempt.place, attempt.name, attempt.place - 1 if close_earlier else -1)
+        start = self._folded()
+        if self.last_place() - (start.place if start else 0) >= FOLD_AFTER:
+            self.fold_golden()
 
     def close_runs(self) -> None:
         """Close every committed run and the rows the store began with."""
-        self._add(None, None, None, self.log().agg(F.max("place")).first()[0] or 0)
+        self._add(None, None, None, self.last_place())
+
+    def runs(self, before: int | None = None, after: int = 0) -> dict[str, tuple[str, int]]:
+        """Attempt to (run_id, place) for committed runs between two places, each by its latest attempt."""
+        latest = {e.run_id: e for e in self.log() if e.run_id is not None}
+        return {e.attempt: (e.run_id, e.place) for e in latest.values() if after < e.place and (before is None or e.place < before)}
 
-    def runs(self, before: int | None = None) -> DataFrame:
-        """(run_id, place, attempt) of committed runs, each by its latest attempt."""
-        latest = F.max_by(F.struct("place", "attempt"), "event").alias("latest")
-        runs = self.log().where(F.col("run_id").isNotNull()).groupBy("run_id").agg(latest).select("run_id", "latest.*")
-        return runs if before is None else runs.where(F.col("place") < before)
+    def _folded(self, before: int | None = None) -> Event | None:
+        """The latest folded golden (up to a place below ``before``) that no repeated run has overtaken."""
+        runs = [e for e in self.log() if e.run_id is not None]
+        folded = [e for e in self.log() if e.run_id is None and e.attempt is not None and (before is None or e.place < before)
+                  and not any(r.event > e.event and r.place <= e.place for r in runs)]
+        return max(folded, key=lambda e: (e.place, e.event), default=None)
 
     # -- reader views --------------------------------------------------------------------
-    def committed(self, table: str, before: int | None = None) -> DataFrame | None:
-        """Rows that committed runs (with a place below ``before``) wrote to ``table``, with run_id and place.
+    def committed(self, table: str, before: int | None = None, after: int = 0) -> DataFrame | None:
+        """Rows that committed runs between two places wrote to ``table``, with run_id and place.
 
-        The join prunes the table's folders to the runs' latest attempts. None if no run ever wrote it.
+        Only the folders of the runs' latest attempts are read. None if no run ever wrote the table.
         """
-        found = self._read(self.path(table))
-        return None if found is None else found.join(self.runs(before), "attempt").drop("attempt")
+        runs = self.runs(before, after)
+        found = self._read(self.path(table)) if runs else None
+        if found is None:
+            return None
+        names, facts = [*runs], [*runs.values()]
+        known = self.spark.createDataFrame(pa.table({"attempt": names, "run_id": [r for r, _ in facts], "place": [p for _, p in facts]}))
+        return found.where(F.col("attempt").isin(names)).join(known, "attempt").drop("attempt")
 
     def golden(self, before: int | None = None) -> DataFrame:
-        """Golden after all committed runs (with a place below ``before``).
-
-        Starts from the latest folded table that no repeated run has overtaken, and applies the changes since.
-        """
-        log = self.log()
-        folded = log.where(F.col("run_id").isNull() & F.col("attempt").isNotNull()).alias("f")
-        if before is not None:
-            folded = folded.where(F.col("place") < before)
-        runs = log.where(F.col("run_id").isNotNull()).alias("r")
-        overtaken = (F.col("r.event") > F.col("f.event")) & (F.col("r.place") <= F.col("f.place"))
-        start = folded.join(runs, overtaken, "left_anti").orderBy(F.desc("place"), F.desc("event")).first()
-        base = self.base_golden if start is None else self._read(self.path("golden", start["attempt"]))
-        changes = self.committed("golden_changes", before)
+        """Golden after all committed runs (with a place below ``before``): the latest folded table and the changes since."""
+        start = self._folded(before)
+        base = self.base_golden if start is None else self._read(self.path("golden", start.attempt))
+        changes = self.committed("golden_changes", before, start.place if start else 0)
         if changes is None:
             return base
-        if start is not None:
-            changes = changes.where(F.col("place") > start["place"])
         latest = changes.groupBy("id").agg(F.max_by(F.struct(*GOLDEN_COLUMNS[1:]), "place").alias("row")).select("id", "row.*")
         return base.join(latest.select("id"), "id", "left_anti").select(*GOLDEN_COLUMNS).unionByName(latest)
 
     def fold_golden(self) -> DataFrame:
         """Write golden as one table, so that readers need not gather the changes of many runs."""
-        place, name = self.log().agg(F.max("place")).first()[0] or 0, f"a{uuid.uuid4().hex}"
+        place, name = self.last_place(), f"a{uuid.uuid4().hex}"
         self.golden().write.parquet(self.path("golden", name))
         self._add(None, place, name, -1)
         return self.golden()
@@ -168,8 +198,7 @@ class RunStore:
 
         A recovery finishes the pending rows of the runs before it, so these read as processed from then on.
         """
-        closed = self.log().agg(F.max("closes")).first()[0]
-        closed = -1 if closed is None else closed
+        closed = max((e.closes for e in self.log()), default=-1)
         rows = self.base_history.withColumns({"current_run": F.col("current_run") & F.lit(closed < 0), "place": F.lit(0)})
         stored = self.committed("history", before)
         if stored is not None:

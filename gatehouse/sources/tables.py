@@ -33,8 +33,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return as_ntz(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
+# Tables whose rows or files are taken apart by patterns, which keeps the processor busy.
+TEXT_TABLES = ("inbox_files", "overlong_deliveries", "staged_readings")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows of an input that one small file holds over all cores; a large one is read by enough tasks and stays as it is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+
+
 class Tables:
-    """Lazy access to the six tables of one folder: ``Tables(spark, folder).staged_readings``."""
+    """Lazy access to the tables of one folder: ``Tables(spark, folder).staged_readings``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -42,6 +52,7 @@ class Tables:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
-            return read_table(self.spark, self.folder, name)
+            table = read_table(self.spark, self.folder, name)
+            return spread(table) if name in TEXT_TABLES else table
         raise AttributeError(name)
 

@@ -93,9 +93,9 @@ def test_streamed_message_counts_equal_batch_counts(gated, tables):
 def test_a_finished_stream_restarted_reads_nothing_again(spark, tables):
     store = new_store(spark, tables, "stream-restart-test")
     landing, checkpoint = stream_in_two_parts(spark, tables, dl.GateBatch(store), max_files=5)
-    runs_before = store.log().count()
+    runs_before = len(store.log())
     dl.start(dl.read_deliveries(spark, landing, 5), dl.GateBatch(store), checkpoint).awaitTermination()
-    assert store.log().count() == runs_before
+    assert len(store.log()) == runs_before
 
 
 def test_streamed_load_in_one_trigger_equals_one_load_run(spark, tables):
