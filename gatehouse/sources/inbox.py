@@ -105,28 +105,30 @@ def file_checks(files: DataFrame, contract: DatasetContract = READINGS) -> DataF
     """Per file: header line, header verdict, readability and the reason for a rejection."""
     text = _text(F.col("body"))
     header = F.nullif(F.regexp_extract(text, HEADER_LINE, 1), F.lit(""))
-    renamed = header
-    for old, new in contract.header_aliases:
-        renamed = F.replace(renamed, F.lit(old), F.lit(new))
     # Quoted text keeps its place as a letter, so that a header line in quotes is still a line.
     unquoted = F.regexp_replace(text, QUOTED_SECTION, "q")
     header_unquoted = F.regexp_extract(unquoted, HEADER_LINE, 1)
     header_commas = F.length(header_unquoted) - F.length(F.replace(header_unquoted, F.lit(","), F.lit("")))
     # Some line with more commas (outside quotes) than the header line has.
     wider = F.concat(F.lit("(?m)^(?:[^,\n]*,){"), (header_commas + 1).cast("string"), F.lit("}"))
+    return files.select(*[c for c in files.columns if c != "body"], *verdict(
+        header, F.length("body") == 0, ~F.is_valid_utf8(F.col("body").cast("string")), F.instr(unquoted, '"') > 0,
+        F.regexp_like(unquoted, wider), contract))
+
+
+def verdict(header: Column, empty: Column, invalid: Column, unclosed: Column, wider: Column, contract: DatasetContract) -> list[Column]:
+    """What the gate needs to know of a file: its header line, whether that is right, and what makes it unreadable."""
+    renamed = header
+    for old, new in contract.header_aliases:
+        renamed = F.replace(renamed, F.lit(old), F.lit(new))
     detail = (
-        F.when(F.length("body") == 0, F.lit("No columns to parse from file"))
-        .when(~F.is_valid_utf8(F.col("body").cast("string")), F.lit("body is not valid UTF-8"))
-        .when(F.instr(unquoted, '"') > 0, F.lit("unterminated quoted field"))
-        .when(F.coalesce(F.regexp_like(unquoted, wider), F.lit(False)), F.lit("a data line has more fields than the header"))
-    )
-    return files.select(
-        *[c for c in files.columns if c != "body"],
-        header.alias("header_line"),
-        F.coalesce(renamed == F.lit(contract.expected_header), F.lit(False)).alias("header_ok"),
-        detail.isNotNull().alias("unreadable"),
-        detail.alias("unreadable_detail"),
+        F.when(empty, F.lit("No columns to parse from file"))
+        .when(invalid, F.lit("body is not valid UTF-8"))
+        .when(unclosed, F.lit("unterminated quoted field"))
+        .when(F.coalesce(wider, F.lit(False)), F.lit("a data line has more fields than the header"))
     )
+    return [header.alias("header_line"), F.coalesce(renamed == F.lit(contract.expected_header), F.lit(False)).alias("header_ok"),
+            detail.isNotNull().alias("unreadable"), detail.alias("unreadable_detail")]
 
 
 def gate(checked: DataFrame) -> DataFrame:
@@ -188,7 +190,13 @@ def parse_records(files: DataFrame, contract: DatasetContract = READINGS) -> Dat
     text = F.replace(_text(F.col("body")), F.lit("\r\n"), F.lit("\n"))
     keep = [c for c in files.columns if c != "body"]
     records = files.select(*keep, F.posexplode(F.regexp_extract_all(text, F.lit(RECORD), 0)).alias("line_no", "record"))
-    data = records.where((F.col("line_no") > 0) & ~F.col("record").rlike(BLANK_LINE)).withColumn(
+    return split_records(records.where(F.col("line_no") > 0), contract)
+
+
+def split_records(records: DataFrame, contract: DatasetContract = READINGS) -> DataFrame:
+    """The contract's columns from each ``record`` that is not blank; other columns are carried along."""
+    keep = [c for c in records.columns if c != "record"]
+    data = records.where(~F.col("record").rlike(BLANK_LINE)).withColumn(
         "__fields", F.regexp_extract_all(F.concat(F.lit(","), F.col("record")), F.lit(FIELD), 1)
     )
     tokens = list(contract.null_tokens)
@@ -199,12 +207,15 @@ def parse_records(files: DataFrame, contract: DatasetContract = READINGS) -> Dat
         value = F.when(quoted, F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))).otherwise(raw)
         return F.when((value == "") | value.isin(*tokens), F.lit(None).cast("string")).otherwise(value)
 
-    return data.select(*keep, "line_no", *[field(i).alias(c) for i, c in enumerate(contract.columns)])
+    return data.select(*keep, *[field(i).alias(c) for i, c in enumerate(contract.columns)])
 
 
 def stage(accepted_files: DataFrame, as_of: dt.datetime | str, contract: DatasetContract = READINGS) -> DataFrame:
     """The staging table's rows for accepted files: text fields, run clock, file name."""
-    rows = parse_records(accepted_files.select("file_name", "body"), contract)
+    return as_staged(parse_records(accepted_files.select("file_name", "body"), contract), as_of, contract)
+
+
+def as_staged(rows: DataFrame, as_of: dt.datetime | str, contract: DatasetContract = READINGS) -> DataFrame:
     return rows.select(
         *contract.columns, batch_clock(as_of).alias("load_timestamp"), F.col("file_name").alias("source_file_name")
     )
