@@ -362,6 +362,10 @@ def room_daily_climate(spark, tables_dir):
     return audit.room_daily_climate(_tables(spark, tables_dir).golden_readings)
 
 
+def room_silences(spark, tables_dir):
+    return audit.room_silences(_tables(spark, tables_dir).golden_readings)
+
+
 # ---- inbox ------------------------------------------------------------------------------------
 def _verdicts(t: Tables) -> DataFrame:
     return ib.judge_new_files(t.inbox_files, ib.consumed_from_archive(t.archive_listing))

@@ -6,7 +6,7 @@ large room, file or day are combined map-side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.contract import READINGS, DatasetContract
@@ -242,3 +242,15 @@ def approx_rows_per_room(staged: DataFrame, min_share: float = 0.01) -> DataFram
         .where(F.col("n") >= F.lit(min_share * total))
         .select("room_id", F.col("n").cast("double").alias("approx_rows"))
     )
+
+
+def room_silences(golden: DataFrame) -> DataFrame:
+    """Per room, each unbroken run of days without a reading between its first and its last day.
+
+    A room's readings are first reduced to its days, so a busy room costs no more than a quiet one.
+    """
+    days = golden.select("room_id", F.to_date("noted_date").alias("day")).distinct()
+    before = F.lag("day").over(Window.partitionBy("room_id").orderBy("day"))
+    return days.withColumn("before", before).where(F.date_diff("day", "before") > 1).select(
+        "room_id", F.date_add("before", 1).alias("silent_from"), F.date_sub("day", 1).alias("silent_to"),
+        (F.date_diff("day", "before") - 1).cast("long").alias("days"))

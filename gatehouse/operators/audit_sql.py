@@ -78,3 +78,12 @@ WHERE NOT EXISTS (
 # The exact per-day distinct key count that the approximate job must come within 5% of.
 EXACT_DISTINCT_IDS_BY_DAY_SQL = """SELECT CAST(load_timestamp AS DATE) AS load_date, COUNT(DISTINCT id) AS ids
 FROM reading_history GROUP BY ALL"""
+
+# Every day of a room's span that has no reading; days in a row share their distance from their own number.
+ROOM_SILENCES_SQL = """WITH present AS (SELECT DISTINCT room_id, CAST(noted_date AS DATE) AS day FROM golden_readings),
+spans AS (SELECT room_id, UNNEST(generate_series(MIN(day), MAX(day), INTERVAL 1 DAY)) AS day FROM present GROUP BY room_id),
+silent AS (
+    SELECT room_id, CAST(s.day AS DATE) AS day, CAST(s.day AS DATE) - CAST(ROW_NUMBER() OVER (PARTITION BY room_id ORDER BY s.day) AS INTEGER) AS run
+    FROM spans s ANTI JOIN present p USING (room_id, day)
+)
+SELECT room_id, MIN(day) AS silent_from, MAX(day) AS silent_to, COUNT(*) AS days FROM silent GROUP BY room_id, run"""

@@ -31,6 +31,7 @@ CASES = {
     "daily_error_rate": (jobs.daily_error_rate, audit_sql.DAILY_ERROR_RATE_SQL),
     "history_file_outcomes": (jobs.history_file_outcomes, audit_sql.HISTORY_FILE_OUTCOMES_SQL),
     "golden_without_history": (jobs.golden_without_history, audit_sql.GOLDEN_WITHOUT_HISTORY_SQL),
+    "room_silences": (jobs.room_silences, audit_sql.ROOM_SILENCES_SQL),
     # rule checks on the staged batch
     "validate_staged": (jobs.validate_staged, validate_sql.VALIDATE_STAGED_SQL),
     "quarantine_invalid_rows": (jobs.quarantine_invalid_rows, validate_sql.QUARANTINE_INVALID_ROWS_SQL),
