@@ -1,7 +1,7 @@
 """The dataset contract: columns, header renamings, null markers, ordered rules, key, types.
 
-Operators take a contract instead of hard-coding one dataset, so a second feed with other
-columns only needs a second contract. ``READINGS`` describes IoT temperature readings.
+The file gate, the rules and the classification take a contract; golden and history still have the column
+names of temperature readings. ``READINGS`` describes IoT temperature readings.
 """
 
 from __future__ import annotations
