@@ -65,11 +65,20 @@ def eligible(contract: DatasetContract = READINGS) -> Column:
     )
 
 
+def empty_files(spark: SparkSession, folder: str, contract: DatasetContract = READINGS) -> DataFrame:
+    """Path and modification time of the files without bytes that lie directly in a folder; Spark's readers leave these out."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/*{contract.file_suffix}")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    empty = [(f.getPath().toString(), f.getModificationTime()) for f in found if f.getLen() == 0 and f.isFile()]
+    return spark.createDataFrame(empty, "path STRING, changed BIGINT").select("path", F.timestamp_millis("changed").alias("modificationTime"))
+
+
 def read_folder(spark: SparkSession, folder: str, contract: DatasetContract = READINGS) -> DataFrame:
     """The files that lie directly in a folder, as deliveries: rows like those of the inbox table."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{contract.file_suffix}").load(folder)
+    empty = empty_files(spark, folder, contract).withColumns({"length": F.lit(0).cast("long"), "content": F.lit(b"")})
     changed = F.col("modificationTime").cast("timestamp_ntz")
-    return files.select(
+    return files.unionByName(empty).select(
         F.xxhash64("path").alias("file_id"), F.element_at(F.split("path", "/"), -1).alias("file_name"),
         changed.alias("delivered_at"), changed.alias("modified_at"), F.col("length").alias("byte_size"),
         F.col("content").alias("body"),

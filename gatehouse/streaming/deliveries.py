@@ -7,7 +7,9 @@ derived from the batch id, then commits that run with a marker. Structured Strea
 an unfinished batch with the same id and the same files after a restart, and the replay
 overwrites that run's folders, so a stop at any point neither repeats nor loses a delivery.
 
-Two handlers:
+Plain CSV files can also be dropped into a folder (``watch_folder`` with ``LoadFolder``).
+
+Handlers:
 
 * ``GateBatch`` judges and routes each batch's deliveries against everything consumed by
   earlier batches (and the archive), logs rejections with the file's delivery time, and keeps
@@ -15,6 +17,8 @@ Two handlers:
   its own file's delivery time.
 * ``LoadBatch`` runs a whole load run (gate, stage, validate, classify, upsert golden, append
   history, log, summary, close) per batch, with the batch's latest delivery time as clock.
+* ``LoadDays`` does so for each delivery day of a batch.
+* ``LoadFolder`` runs a load over all that is new in a folder of CSV files whenever some arrive.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ from gatehouse.contract import READINGS, DatasetContract
 from gatehouse.operators.validate import validate
 from gatehouse.plans import load_run as plan
 from gatehouse.sources import inbox as ib
+from gatehouse.sources.folder import CsvFolder
 from gatehouse.sources.layers import RunStore
 
 DELIVERY_SCHEMA = (
@@ -110,6 +115,37 @@ class LoadDays(Handler):
                           run_id=f"{run_id}-{row.day}", contract=self.contract)
 
 
+class LoadFolder(Handler):
+    """One load run over a drop folder whenever files arrive in it, clocked at the latest file's time.
+
+    A run takes every file that the manifest doesn't know by name, size and time. So a file changed under its old name and a file
+    without bytes, which the stream itself doesn't report, are loaded or rejected with the next arrivals.
+    Large files are read in blocks.
+    """
+
+    def __init__(self, store: RunStore, folder: str, contract: DatasetContract = READINGS):
+        super().__init__(store, contract)
+        self.folder = folder
+
+    def handle(self, batch: DataFrame, run_id: str) -> None:
+        drop = CsvFolder(self.store.spark, self.folder, self.contract)
+        as_of = drop.files.agg(F.max("modified_at")).first()[0]
+        if as_of is not None:
+            plan.load_run(self.store, drop, as_of, run_id=run_id, contract=self.contract)
+
+
+def watch_folder(spark: SparkSession, folder: str, contract: DatasetContract = READINGS, **options: str) -> DataFrame:
+    """The paths of CSV files as they arrive in a folder; their content is not read.
+
+    ``options`` go to Spark's file source. With ``cleanSource="archive"`` and ``sourceArchiveDir`` it moves loaded files
+    away; senders must then give a changed file a new name. By default files stay where they are. Files are
+    taken however old they are.
+    """
+    schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    source = spark.readStream.format("binaryFile").schema(schema).option("pathGlobFilter", f"*{contract.file_suffix}")
+    return source.options(**{"maxFileAge": "36500d", **options}).load(folder).select("path")
+
+
 def start(
     deliveries: DataFrame,
     handler: Handler,

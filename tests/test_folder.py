@@ -13,6 +13,7 @@ from gatehouse.sources import inbox as ib
 from gatehouse.sources.folder import CsvFolder
 from gatehouse.sources.layers import RunStore
 from gatehouse.sources.tables import Tables
+from gatehouse.streaming import deliveries as dl
 
 HEADER = "id,room_id,noted_date,temp,out_or_in\n"
 CLOCK = "2024-03-02T00:00:00"
@@ -52,6 +53,7 @@ def test_blocks_give_what_whole_files_give(spark, tmp_path, tiny_blocks):
     expected, found = ib.judge_new_files(whole, nothing), folder.judge(nothing)
     columns = ["file_id", "file_name", "disposition", "reason"]
     assert rows_of_spark(found.select(columns)) == rows_of_spark(expected.select(columns))
+    assert found.where("file_name = 'empty.csv'").first().reason == "Error processing file: No columns to parse from file"
     readable = "not unreadable"
     assert rows_of_spark(found.where(readable).select("file_name", "header_line")) == rows_of_spark(expected.where(readable).select("file_name", "header_line"))
 
@@ -70,3 +72,48 @@ def test_a_run_over_a_folder_loads_each_file_once(spark, tmp_path):
         load_run(store, CsvFolder(spark, str(tmp_path)), clock)
     assert [(r.id, r.room_id) for r in store.golden().collect()] == [("1", "r\n1")]
     assert store.history().count() == 2 and store.rejection_log().count() == 1
+
+
+def test_a_watched_folder_loads_each_dropped_file_once(spark, tmp_path):
+    t = Tables(spark, table_dir("odd"))
+    nothing = [table.where("false") for table in (t.golden_readings, t.reading_history, t.rejection_log, t.archive_listing)]
+    store, drop = RunStore(spark, new_store_root(spark, "drop"), *nothing), tmp_path / "drop"
+    drop.mkdir()
+
+    def drain(files):
+        for name, text in files.items():
+            (drop / name).write_text(text)
+        handler = dl.LoadFolder(store, str(drop))
+        dl.start(dl.watch_folder(spark, str(drop)), handler, str(tmp_path / "checkpoint")).awaitTermination()
+        return sorted((r.id, r.room_id) for r in store.history().collect())
+
+    first = drain({"a [1].csv": HEADER + "1,r,1-1-2024,20,In\n", "b.csv": HEADER + "2,r,1-1-2024,20,In\n", "empty.csv": ""})
+    assert first == [("1", "r"), ("2", "r")]
+    # A restart without new files loads nothing; then one new file and one changed under its old name arrive.
+    assert drain({}) == first
+    assert drain({"c.csv": HEADER + "3,r,1-1-2024,20,In\n", "b.csv": HEADER + "2,moved,1-1-2024,20,In\n"}) == [
+        ("1", "r"), ("2", "moved"), ("2", "r"), ("3", "r")]
+    assert {(r.id, r.room_id) for r in store.golden().collect()} == {("1", "r"), ("2", "moved"), ("3", "r")}
+    assert [r.file_name for r in store.rejection_log().collect()] == ["empty.csv"]
+
+
+def test_a_watched_folder_can_move_loaded_files_away(spark, tmp_path):
+    drop, archive, seen = tmp_path / "drop", tmp_path / "archive", []
+    drop.mkdir()
+    for name in ("a.csv", "b.csv"):
+        (drop / name).write_text(HEADER)
+        stream = dl.watch_folder(spark, str(drop), cleanSource="archive", sourceArchiveDir=str(archive))
+        dl.start(stream, Seen(seen), str(tmp_path / "checkpoint")).awaitTermination()
+    assert [path.split("/")[-1] for path in seen] == ["a.csv", "b.csv"]
+    assert not (drop / "a.csv").exists() and len(list(archive.rglob("a.csv"))) == 1
+
+
+class Seen(dl.Handler):
+    """Keeps the paths that a stream reports."""
+
+    def __init__(self, paths):
+        super().__init__(None)
+        self.paths = paths
+
+    def handle(self, batch, run_id):
+        self.paths += [row.path for row in batch.collect()]
