@@ -46,7 +46,9 @@ def test_mix(spark, block_words):
     for no in {r.source_no for r in laid}:
         rows = [r for r in laid if r.source_no == no]
         assert rows[0].source_size == sum(r.size for r in rows)
-        assert sum(taken[r.row_id] for r in rows if r.size) == int(rows[0].target)
+        given = sum(taken[r.row_id] for r in rows if r.size)
+        assert given == min(3 * rows[0].source_size, block_words * len({p.slot for p in parts if p.row_id.source_no == no}))
+        assert abs(given - rows[0].target) <= 2 * block_words
     # Again, from other partitions: the same mix.
     again = mixing.mix(documents.repartition(5), block_words=block_words)[1].collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, parts))
@@ -57,3 +59,30 @@ def test_no_words(spark):
     laid, parts = mixing.mix(documents)
     assert laid.count() == 2 and parts.count() == 0
     assert mixing.mix(documents.limit(0))[0].count() == 0
+
+
+def test_slots_are_short_enough_for_small_sources(spark):
+    documents = spark.createDataFrame(ROWS, "doc_id long, text string, source string, size long")
+    laid, parts = mixing.mix(documents)
+    given = {r.source_no: r.words for r in parts.groupBy("row_id.source_no").sum("words").toDF("source_no", "words").collect()}
+    for r in laid.where("size > 0").select("row_id.source_no", "target").distinct().collect():
+        assert abs(given[r.source_no] - r.target) <= max(2, r.target / 100)
+
+
+def test_the_schedule_decides_what_is_taken(spark):
+    documents = spark.createDataFrame([(i, "word " * 10, source) for i in range(40) for source in "ab"], "doc_id long, text string, source string")
+    usual, halves = (mixing.mix(documents, weights=(5, 3), step=step)[1] for step in (mixing.GOLDEN, 0.5))
+    shares = [{r.source_no: r.words for r in parts.groupBy("row_id.source_no").sum("words").toDF("source_no", "words").collect()}
+              for parts in (usual, halves)]
+    # Points that move on by a half are 0 and 0.5, which both lie in the first source's share.
+    assert abs(shares[0][0] - 500) <= 3 and sum(shares[0].values()) == 800
+    assert shares[1] == {0: 800}
+
+
+def test_documents_come_in_the_order_of_their_slots(spark):
+    documents = spark.createDataFrame(ROWS, "doc_id long, text string, source string, size long")
+    laid, parts = mixing.mix(documents)
+    taken = [(r.doc_id, r.text) for r in mixing.take(documents).collect()]
+    first = {r.doc_id: r.slot for r in parts.groupBy("row_id").agg({"slot": "min"}).toDF("row_id", "slot").join(laid, "row_id").collect()}
+    once = list(dict.fromkeys(doc_id for doc_id, _ in taken if doc_id in range(300)))
+    assert len(once) > 200 and once == sorted(once, key=first.get)
