@@ -2,7 +2,8 @@
 
 Each sentence is normalised and looked up among known licence sentences, which gives it
 an identifier. A document's identifiers in order are then matched against the licences' rules:
-a rule names the identifiers that follow one another, longer rules first. What no rule covers is
+a rule names the identifiers that follow one another, longer rules first. Lines such as "SPDX-License-Identifier: MIT" name
+their licences themselves, and a statement like "released under a BSD-style license" counts by the name in it. What no rule covers is
 reported as an unknown licence statement, so that it can be looked at.
 """
 
@@ -60,7 +61,24 @@ SENTENCES = (
     *((name, f"this work is licensed under {article} creative commons {kind} # international license")
       for name, kind in CREATIVE_COMMONS for article in ("a", "the")),
     ("public-domain", "this is free and unencumbered software released into the public domain"),
+    ("cc0", "to the extent possible under law the person has waived all copyright and related or neighboring rights to the work"),
+    ("zlib-warranty", "this software is provided as is without any express or implied warranty"),
+    ("zlib-grant", "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely subject to the following restrictions"),
+    ("boost-grant", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license the software to use reproduce display distribute execute and transmit the software and to prepare derivative works of the software and to permit third parties to whom the software is furnished to do so all subject to the following"),
 )
+# Where holders put their own names: what is searched for, and the known wording.
+HOLDERS = (
+    (re.compile("neither the name of .{1,200}? nor the names of"), "neither the name of the copyright holder nor the names of"),
+    (re.compile("under law .{1,200}? waived all copyright and related or neighbou?ring rights to .*"),
+     "under law the person has waived all copyright and related or neighboring rights to the work"),
+)
+# Names that a statement may give a licence, and the sentence identifier for which such a statement stands.
+NAMES = dict((
+    ("mit", "mit-name"), ("apache", "apache-name"), ("bsd", "bsd-name"), ("isc", "isc-name"), ("zlib", "zlib-name"),
+    ("boost software", "boost-name"), ("eclipse public", "epl-name"), ("mozilla public", "mpl-name"), ("mpl", "mpl-name"),
+    *((f"gnu {kind} public", f"{name}-name") for name, kind in GNU),
+    *((f"{start}{name}", f"{name}-name") for name, _ in GNU for start in ("", "gnu ")),
+))
 # Licence and the sentences that make it, in order of preference. A version follows the name with a hyphen.
 RULES = (
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
@@ -78,6 +96,14 @@ RULES = (
     ("MIT", ("mit-name",)),
     ("BSD", ("bsd-name",)),
     ("MPL", ("mpl-name",)),
+    ("ISC", ("isc-name",)),
+    ("Zlib", ("zlib-warranty", "zlib-grant")),
+    ("Zlib", ("zlib-grant",)),
+    ("Zlib", ("zlib-name",)),
+    ("BSL", ("boost-grant",)),
+    ("BSL", ("boost-name",)),
+    ("EPL", ("epl-name",)),
+    ("CC0", ("cc0",)),
     ("CC-BY", ("cc-by",)),
     ("CC-BY-SA", ("cc-by-sa",)),
     ("CC-BY-NC", ("cc-by-nc",)),
@@ -89,17 +115,27 @@ RULES = (
 UNKNOWN = "unknown"
 KNOWN = {wording: name for name, wording in SENTENCES}
 # Every known sentence has one of these; so has a statement worth reporting.
-TELLING = re.compile(r"licen[cs]e|permi(?:ssion|tted)|redistribut|neither the name|copyright notice|warranty|public domain|under cc", re.I)
+TELLING = re.compile(r"licen[cs]e|permi(?:ssion|tted)|redistribut|neither the name|copyright notice|warranty|public domain|under cc|waived all copyright", re.I)
+STATED = re.compile(rf"\b(?:licensed|released|distributed|available) under (?:(?:the|a|an) )?(?:terms of the )?({'|'.join(NAMES)})(?:v\d+)?\b")
+# A line that names its licences, and one name in it: licence, version, and whether later versions will do.
+IDENTIFIER = re.compile(r"SPDX-License-Identifier:[ \t]*([^\n]*)", re.I)
+LISTED = re.compile(r"(?<![\w.+-])(?!(?:OR|AND)\b)(?P<with>WITH\s+)?(?P<name>[A-Za-z0-9][\w.-]*?)(?:-(?P<version>\d+(?:\.\d+)+)(?:-only|(?P<later>-or-later|\+))?)?(?![\w.+-])")
+UNDER = re.compile("under", re.I)
+NAMED = "named "  # before the licence that such a line names
 STATEMENT = re.compile(r"\b(?:licensed|released|distributed|available) under\b.*\blicense\b")
-END = re.compile(r"(?<!\sv)[.:;!?]+(?=\s|$)|\n[^\w\n]*(?:(?:dnl|rem)[^\w\n]*)?\n", re.I)  # "v. 2.0" goes on
+END = re.compile(r"(?<!\sv)(?<!license-identifier)[.:;!?]+(?=\s|$)(?!\s+nor\b)|\n[^\w\n]*(?:(?:dnl|rem)[^\w\n]*)?\n", re.I)  # "v. 2.0" and "Some Company Inc. nor" go on
 COMMENT = re.compile(r"^[^\w\n]*#[^\w\n]*(?=\w)|[ \t]{2,}#+[ \t]*$|^\s*(?:dnl|rem)\s", re.M | re.I)
 NUMBER = re.compile(r"\b\d+(?:\.\d+)*\b")
+VERSION = re.compile(r"(?:\b|(?<=v))\d+(?:\.\d+)*\b", re.I)
 
 
 def normalise(sentence: str) -> str:
-    """The wording in lower case, without marks (those of comments too), and with "#" for numbers."""
+    """The wording in lower case, without marks (those of comments too), with "#" for numbers and without holders' names."""
     wording = COMMENT.sub(" ", sentence).lower().replace("licence", "license")
-    return " ".join(re.findall(r"[^\W_]+|#", NUMBER.sub("#", wording)))
+    wording = " ".join(re.findall(r"[^\W_]+|#", NUMBER.sub("#", wording)))
+    for holder, known in HOLDERS:
+        wording = holder.sub(known, wording)
+    return wording
 
 
 def telling_sentences(text: str) -> Iterator[tuple[int, int]]:
@@ -111,17 +147,36 @@ def telling_sentences(text: str) -> Iterator[tuple[int, int]]:
         start = end
 
 
+def listed(line: str) -> Iterator[tuple[str, str]]:
+    """(licence, version) of each name in an identifier line's expression; exceptions after "WITH" are no licences."""
+    for found in LISTED.finditer(line):
+        if not found["with"]:
+            yield found["name"] + ("-or-later" if found["later"] else ""), found["version"] or ""
+
+
 def identify(text: str) -> Iterator[tuple[str, str, int, int]]:
     """(identifier, version, start, end) of the licence sentences of a text, in order."""
     for start, end in telling_sentences(text):
-        spans = [(start, end)]
-        if normalise(text[start:end]) not in KNOWN:  # perhaps a line of its own beside other text
-            spans = [(start + m.start(), start + m.end()) for m in re.finditer(r"[^\n]+", text[start:end])]
+        spans, whole = [(start, end)], normalise(text[start:end])
+        if whole not in KNOWN:  # perhaps a line of its own beside other text
+            lines = [m.span() for m in re.compile(r"[^\n]+").finditer(text, start, end)]
+            if not STATED.search(whole) or any(IDENTIFIER.search(text, *at) or normalise(text[slice(*at)]) in KNOWN for at in lines):
+                spans = lines
         for at, to in spans:
+            first = at + len(text[at:to]) - len(text[at:to].lstrip())
+            if line := IDENTIFIER.search(text, at, to):
+                yield from ((NAMED + licence, version, first, to) for licence, version in listed(line[1]))
+                continue
             wording = normalise(text[at:to])
-            if name := KNOWN.get(wording) or (STATEMENT.search(wording) and UNKNOWN):
+            if name := KNOWN.get(wording):
                 version = NUMBER.search(text, at, to)
-                yield name, version[0] if version else "", at + len(text[at:to]) - len(text[at:to].lstrip()), to
+            elif stated := STATED.search(wording):
+                name, version = NAMES[stated[1]], VERSION.search(text, UNDER.search(text, at).end(), to)
+            elif STATEMENT.search(wording):
+                name, version = UNKNOWN, NUMBER.search(text, at, to)
+            else:
+                continue
+            yield name, version[0] if version else "", first, to
 
 
 def recognise(text: str) -> Iterator[tuple[str, str, int, int, list[str]]]:
@@ -130,8 +185,8 @@ def recognise(text: str) -> Iterator[tuple[str, str, int, int, list[str]]]:
     names = [name for name, *_ in found]
     at = 0
     while at < len(found):
-        licence, many = next(
-            ((licence, len(rule)) for licence, rule in RULES if tuple(names[at:at + len(rule)]) == rule), (UNKNOWN, 1))
+        alone = names[at].removeprefix(NAMED) if names[at].startswith(NAMED) else UNKNOWN
+        licence, many = next(((licence, len(rule)) for licence, rule in RULES if tuple(names[at:at + len(rule)]) == rule), (alone, 1))
         version = next((v for _, v, *_ in found[at:at + many] if v), "")
         yield licence, version, found[at][2], found[at + many - 1][3], names[at:at + many]
         at += many

@@ -80,6 +80,24 @@ BSD_3 = BSD_2 + """
    contributors may be used to endorse or promote products derived from
    this software without specific prior written permission.
 """
+ZLIB = """This software is provided 'as-is', without any express or implied
+warranty.  In no event will the authors be held liable for any damages
+arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:
+"""
+CC0 = """To the extent possible under law, Somebody has waived all copyright and
+related or neighboring rights to Some Work.
+"""
+BOOST = """Permission is hereby granted, free of charge, to any person or organization
+obtaining a copy of the software and accompanying documentation covered by
+this license (the "Software") to use, reproduce, display, distribute,
+execute, and transmit the Software, and to prepare derivative works of the
+Software, and to permit third-parties to whom the Software is furnished to
+do so, all subject to the following:
+"""
 CC = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
 
 
@@ -95,6 +113,10 @@ CC = "This work is licensed under a Creative Commons Attribution{} 4.0 Internati
     (CC.format("-NonCommercial-ShareAlike"), ("CC-BY-NC-SA", "4.0")),
     (CC.format("-NonCommercial-NoDerivatives"), ("CC-BY-NC-ND", "4.0")),
     ("This is free and unencumbered software released into the public domain.", ("Unlicense", "")),
+    (ZLIB, ("Zlib", "")), (CC0, ("CC0", "")), (BOOST, ("BSL", "")), ("Distributed under the Boost Software License, Version 1.0.", ("BSL", "1.0")),
+    (BSD_3.replace("the copyright holder", "Some Company Inc."), ("BSD-3-Clause", "")),
+    ("SPDX-License-Identifier: MIT", ("MIT", "")), ("SPDX-License-Identifier: Apache-2.0", ("Apache", "2.0")),
+    ("SPDX-License-Identifier: GPL-2.0+ WITH Classpath-exception-2.0", ("GPL-or-later", "2.0")),
 ])
 def test_original_notices(notice, want, mark):
     text = "".join((mark + line).rstrip() + "\n" for line in notice.splitlines())
@@ -108,6 +130,12 @@ def test_original_notices(notice, want, mark):
     ("Licensed under the Apache License, Version 2.0. More text.\nReleased under the MIT License.", [("Apache", "2.0"), ("MIT", "")]),
     ("LICENSED UNDER THE APACHE LICENCE, VERSION 2.0!", [("Apache", "2.0")]),
     ("Available under the Example House License.", [("unknown", "")]),
+    ("This project is licensed under\nthe MIT License - see the LICENSE file for details.", [("MIT", "")]),
+    ("Licensed under the Apache License 2.0", [("Apache", "2.0")]),
+    ("Use of this code is governed by nobody. It is released under a BSD-style license.", [("BSD", "")]),
+    ("The tool (2019) is licensed under the GPLv3.", [("GPL", "3")]),
+    ("made available under the terms of the Eclipse Public License v2.0 which accompanies it", [("EPL", "2.0")]),
+    ("/* SPDX-License-Identifier: (GPL-2.0-only OR BSD-3-Clause) */\nint x;", [("GPL", "2.0"), ("BSD-3-Clause", "")]),
     ("She has a driving licence, and no permission to drive.", []),
     ("", []),
 ])
@@ -120,7 +148,7 @@ def test_place_and_rules():
     (_, _, start, end, sentences), = licences.recognise(text)
     assert text[start:end].startswith("Permission is") and text[start:end].endswith("NONINFRINGEMENT.")
     assert sentences == ["mit-grant", "mit-notice", "as-is"]
-    assert {name for _, rule in licences.RULES for name in rule} <= {name for name, _ in licences.SENTENCES}
+    assert {name for _, rule in licences.RULES for name in rule} <= {name for name, _ in licences.SENTENCES} | set(licences.NAMES.values())
     for _, wording in licences.SENTENCES:
         assert licences.TELLING.search(wording) and licences.normalise(wording) == wording
 
