@@ -13,7 +13,7 @@ from gatehouse.operators import audit, classify as cls, golden as gld
 from gatehouse.plans import load_run as plan
 from gatehouse.session import configure, new_store_root
 from gatehouse.sources import inbox as ib
-from gatehouse.sources.layers import RunStore, run_id_for
+from gatehouse.sources.layers import FOLD_AFTER, RunStore, run_id_for
 from gatehouse.sources.tables import Tables
 
 AS_OF = dt.datetime(2024, 3, 2)
@@ -122,6 +122,33 @@ def test_replay_carries_golden_from_day_to_day(spark, tables):
     assert before <= after
 
 
+def test_a_day_is_read_without_the_other_days_bodies(spark, tables):
+    days = ib.by_day(tables.inbox_files, new_store_root(spark, "days"))
+    assert [day for day, _ in days] == sorted({r[0] for r in tables.inbox_files.select(F.to_date("delivered_at")).collect()})
+    for day, deliveries in days[:3]:
+        assert rows_of_spark(deliveries) == rows_of_spark(tables.inbox_files.where(F.to_date("delivered_at") == F.lit(day)))
+        read = {r[0] for r in deliveries.select(F.input_file_name()).collect()}
+        assert read and all(f"={day}/" in path for path in read)
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, plan.BROADCAST_KEYS])
+def test_a_run_takes_from_golden_only_the_keys_it_staged(spark, tables, one_run, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(plan, "BROADCAST_KEYS", broadcast_keys)
+    store = new_store(spark, tables, "known-keys")
+    plan.load_run(store, tables.inbox_files, AS_OF)
+    known = {r.id for r in spark.read.parquet(store.path("known_keys")).select("id").collect()}
+    staged = {r.id for r in store.staging().select("id").collect()}
+    assert known == staged & {r.id for r in tables.golden_readings.select("id").collect()}
+    assert rows_of_spark(store.golden()) == rows_of_spark(one_run[0].golden())
+
+
+def test_runs_that_change_nothing_in_golden_do_not_copy_it(spark, tables):
+    store = new_store(spark, tables, "idle")
+    for n in range(FOLD_AFTER + 1):
+        store.commit(store.begin(f"idle-{n}"))
+    assert all(event.run_id for event in store.log())
+
+
 def _made_up_inbox(spark, with_long_room):
     # Made-up deliveries: one clean file and one whose room is longer than golden allows.
     header = "id,room_id,noted_date,temp,out_or_in"
