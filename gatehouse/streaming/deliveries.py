@@ -35,6 +35,7 @@ from gatehouse.plans import load_run as plan
 from gatehouse.sources import inbox as ib
 from gatehouse.sources.folder import CsvFolder
 from gatehouse.sources.layers import RunStore
+from gatehouse.sources.tables import spread
 
 DELIVERY_SCHEMA = (
     "file_id BIGINT, file_name STRING, delivered_at TIMESTAMP_NTZ, modified_at TIMESTAMP_NTZ, "
@@ -59,7 +60,7 @@ class Handler:
         self.stream = "stream"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread(batch).persist()  # few landed files may hold many deliveries
         try:
             self.handle(batch, f"{self.stream}-{batch_id}")
         finally:
