@@ -11,6 +11,7 @@ import datetime as dt
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from gatehouse.contract import READINGS
 from gatehouse.operators import inbox_reports
@@ -152,6 +153,16 @@ def test_staged_records_match_csv_module(inbox, verdicts):
     assert odd["9"] == ("9", " r9 ", None, None, None)
 
 
+def test_a_large_delivery_is_parsed_by_many_tasks(spark):
+    # A made-up file of 3 MB; line feeds in quotes lie all over it, so cuts must keep off them.
+    rooms = ["plain", '"with, comma"', '"two\nlines"', '"a ""quote"""', '"\n\n"']
+    body = "\ufeff\r\n" + HEADER + "\r\n" + "".join(f"{n},{rooms[n % 5]},01-02-2024 10:00,{n % 40},In\n" for n in range(80_000))
+    inbox = spark.createDataFrame([("large.csv", bytearray(body.encode()))], "file_name string, body binary")
+    rows = ib.parse_records(inbox).withColumn("task", F.spark_partition_id()).collect()
+    assert len({r.task for r in rows}) > 1
+    assert sorted(tuple(r[c] for c in READINGS.columns) for r in rows) == sorted(_expected_records(body.encode()))
+
+
 def test_staging_stamps_clock_and_file(inbox, verdicts):
     staged = ib.stage(ib.accepted_bodies(inbox, verdicts), "2024-03-02 00:00:00")
     stamps = {r.load_timestamp for r in staged.select("load_timestamp").distinct().collect()}
