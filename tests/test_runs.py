@@ -9,6 +9,7 @@ import pytest
 from table_checks import rows_of_spark, table_dir
 from pyspark.sql import functions as F
 
+from gatehouse.contract import READINGS
 from gatehouse.operators import audit, classify as cls, golden as gld
 from gatehouse.plans import load_run as plan
 from gatehouse.session import configure, new_store_root
@@ -51,6 +52,23 @@ def test_load_run_summary_is_over_the_runs_rows_only(one_run, expected_run_rows)
     assert summary == rows_of_spark(audit.summarize(expected_run_rows))
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, plan.BROADCAST_KEYS])
+def test_golden_is_narrowed_before_any_shuffle_however_its_keys_are_looked_up(spark, tables, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(plan, "BROADCAST_KEYS", broadcast_keys)
+    plans, write = {}, RunStore.write
+
+    def noted(store, df, table, attempt):
+        plans[table] = df._jdf.queryExecution().executedPlan().toString()
+        return write(store, df, table, attempt)
+
+    monkeypatch.setattr(RunStore, "write", noted)
+    store = new_store(spark, tables, "known-keys")
+    known = plan._known_keys(store, store.begin("keys"), tables.staged_readings, READINGS)
+    expected = tables.golden_readings.select("id").join(tables.staged_readings, "id", "left_semi")
+    assert rows_of_spark(known) == rows_of_spark(expected) and known.count() > 0
+    assert "BroadcastHashJoin" in plans["known_keys"]
+
+
 def test_load_run_closes_earlier_open_rows_and_appends_its_own(one_run, tables, expected_run_rows):
     store, _ = one_run
     history = store.history()
